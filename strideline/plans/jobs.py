@@ -743,3 +743,63 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
 def clean_history_table(spark: SparkSession, stored: DataFrame, name: str = "daily_stats_clean") -> DataFrame:
     """Rewrite a stored table without stray index and scratch columns, to a new path."""
     return _publish(history.drop_stray_columns(stored), name)
+
+
+# ---------------------------------------------------------------- refresh
+
+
+def replace_tail(spark: SparkSession, base: str, as_of: str = "2025-07-01T00:00:00Z") -> DataFrame:
+    """Splice the next day's refresh into the daily table stored as of ``as_of``.
+
+    The stored table is the daily rollup of rows landed before ``as_of``; the new
+    batch is the rollup of rows landed before ``as_of`` plus one day. The run's
+    per-team cutoffs are recorded first, then every stored date partition from
+    the earliest cutoff onward is replaced.
+    """
+    from datetime import datetime, timedelta
+
+    from strideline.plans import refresh
+
+    t0 = datetime.fromisoformat(as_of.replace("Z", "+00:00"))
+    raw = Warehouse(spark, base).raw_sessions
+    root = new_path(spark, "daily_store")
+    refresh.refresh_store(spark, root, raw, t0)
+    refresh.refresh_store(spark, root, raw, t0 + timedelta(days=1))
+    return refresh.read_store(spark, root)
+
+
+def refresh_replay(spark: SparkSession, base: str, overlap: int = config.OVERLAP_DAYS) -> DataFrame:
+    """The daily table a refresh at 12:00 UTC every day over the whole fetch history ends with."""
+    from strideline.plans import refresh
+
+    replayed = refresh.replayed_daily(Warehouse(spark, base).raw_sessions, overlap)
+    return _publish(replayed, "daily_replayed")
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_daily_rollup(spark: SparkSession, base: str, overlap: int = config.OVERLAP_DAYS) -> DataFrame:
+    """The athlete daily table maintained from the landed statistics read as a stream."""
+    from strideline.streaming import daily_stream
+
+    root = new_path(spark, "daily_stream")
+    daily = daily_stream.stream_daily(spark, daily_stream.session_stream(spark, base), root, overlap)
+    return _publish(daily, "daily_streamed")
+
+
+def upsert_activities(spark: SparkSession, base: str) -> DataFrame:
+    """One current row per activity from the stream of repeated activity pulls."""
+    from strideline.streaming import merges
+
+    root = new_path(spark, "activity_upserts")
+    return merges.upsert_activities(spark, merges.activity_stream(spark, base), root)
+
+
+def latest_athlete_status(spark: SparkSession, base: str) -> DataFrame:
+    """Each athlete's current position and availability from the stream of roster fetches."""
+    from strideline.streaming import merges
+
+    w = Warehouse(spark, base)
+    root = new_path(spark, "athlete_status")
+    return merges.latest_athlete_status(spark, merges.roster_stream(spark, base), w.activities, root)
