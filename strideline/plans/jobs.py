@@ -115,6 +115,7 @@ def select_columns_like(spark: SparkSession, base: str, parts: Sequence[str] = (
     tagged = Warehouse(spark, base).tagged
     keys = [*DAILY_KEYS, "position_name"]
     picked = [c for c in tagged.columns if c not in keys and any(p in c for p in parts)]
+    picked.sort(key=lambda c: (min(i for i, p in enumerate(parts) if p in c), not c.startswith("total_")))
     return tagged.select(*keys, *picked)
 
 
