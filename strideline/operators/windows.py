@@ -239,6 +239,16 @@ def series_zscore(df: DataFrame, keys: Sequence[str], src: str, name: str = "z")
     return df.withColumn(name, safe_div(x - mean, s))
 
 
+def series_zscores(df: DataFrame, keys: Sequence[str], metrics: Mapping[str, str]) -> DataFrame:
+    """<prefix>_series_z for each metric: (x - whole-series mean) / whole-series sample deviation."""
+    out = []
+    for prefix, src in metrics.items():
+        x = F.col(src)
+        z = safe_div(x - F.avg(x).over(whole(keys)), F.stddev_samp(x).over(whole(keys)))
+        out.append(z.alias(stat_name(prefix, "series_z")))
+    return df.select("*", *out)
+
+
 def group_trailing(
     df: DataFrame,
     keys: Sequence[str],
@@ -270,8 +280,29 @@ def fill_calendar(df: DataFrame, keys: Sequence[str], src: str, date_col: str =
     Days with an input row carry its value as x (filled false); inserted days
     have x NULL and filled true.
     """
-    spans = df.groupBy(*keys).agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
-    days = spans.select(*keys, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias(date_col))
-    have = df.select(*keys, date_col, F.col(src).alias("x"), F.lit(False).alias("_present"))
-    joined = days.join(have, [*keys, date_col], "left")
-    return joined.select(*keys, date_col, "x", F.col("_present").isNull().alias("filled"))
+    return fill_gaps(df.select(*keys, date_col, F.col(src).alias("x")), keys, date_col=date_col)
+
+
+def fill_gaps(df: DataFrame, keys: Sequence[str], keep: Sequence[str] = (), date_col: str = "date_id") -> DataFrame:
+    """Add a row for each calendar day missing between a series' recorded days.
+
+    Each recorded row is expanded to itself plus the days up to (not including)
+    the series' next recorded day, inside the series' own partition: no join and
+    no second pass over the input. Inserted rows keep the key, the date and the
+    ``keep`` columns, have every other column NULL, and ``filled`` true.
+    """
+    nxt = F.lead(F.col(date_col)).over(Window.partitionBy(*keys).orderBy(date_col))
+    ends = df.select("*", F.coalesce(F.date_sub(nxt, 1), F.col(date_col)).alias("_fill_last"))
+    days = F.sequence(F.col(date_col), F.col("_fill_last"), F.expr("INTERVAL 1 DAY"))
+    spread = ends.select("*", F.explode(days).alias("_fill_date"))
+    filled = F.col("_fill_date") != F.col(date_col)
+    fixed = set(keys) | set(keep)
+    cols = []
+    for c in df.columns:
+        if c == date_col:
+            cols.append(F.col("_fill_date").alias(date_col))
+        elif c in fixed:
+            cols.append(F.col(c))
+        else:
+            cols.append(F.when(~filled, F.col(c)).alias(c))
+    return spread.select(*cols, filled.alias("filled"))

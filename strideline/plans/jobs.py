@@ -218,8 +218,7 @@ def resample_daily(spark: SparkSession, base: str, load: str = "total_player_loa
     per_day = sessions.groupBy(*DAILY_KEYS).agg(
         F.count(F.lit(1)).alias("sessions"), F.avg(load).alias("mean_load"), F.max(load).alias("max_load")
     )
-    cal = win.fill_calendar(per_day, ATHLETE, "sessions").select(*DAILY_KEYS)
-    filled = cal.join(per_day, DAILY_KEYS, "left")
+    filled = win.fill_gaps(per_day, ATHLETE)
     return filled.select(
         *DAILY_KEYS, F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"), "mean_load", "max_load"
     )
@@ -804,3 +803,27 @@ def latest_athlete_status(spark: SparkSession, base: str) -> DataFrame:
     w = Warehouse(spark, base)
     root = new_path(spark, "athlete_status")
     return merges.latest_athlete_status(spark, merges.roster_stream(spark, base), w.activities, root)
+
+
+# ---------------------------------------------------------------- wide reports
+
+
+def athlete_metrics(spark: SparkSession, base: str, flag_input: str = "raw") -> DataFrame:
+    """The athlete metrics table: every analysed metric's windows, ratios, flags and composites per calendar day."""
+    from strideline.plans import reports
+
+    return reports.athlete_metrics(Warehouse(spark, base).heaviest, ATHLETE, flag_input=flag_input)
+
+
+def team_summary(spark: SparkSession, base: str, blank_is_full: bool = False) -> DataFrame:
+    """The team summary table: full participants' daily means with trailing, tagged and composite measures."""
+    from strideline.plans import reports
+
+    return reports.group_summary(Warehouse(spark, base).heaviest, TEAM, blank_is_full=blank_is_full)
+
+
+def position_summary(spark: SparkSession, base: str, blank_is_full: bool = False) -> DataFrame:
+    """The position summary table: the team summary per team and position."""
+    from strideline.plans import reports
+
+    return reports.group_summary(Warehouse(spark, base).heaviest, POSITION, blank_is_full=blank_is_full)

@@ -1,8 +1,9 @@
 """Stored history tables: date-partitioned Parquet, and headed CSV for exchange.
 
 Writes go to a whole target folder in overwrite mode. Partitioned writes are
-range-partitioned on (date, team, athlete) first, so each task writes a
-contiguous run of dates and one hot day is still split across tasks.
+rebalanced on the partition columns first: each date lands in few tasks (few
+files per date), adaptive execution coalesces small partitions and splits a
+hot day across several tasks, and no sampling pass over the input is needed.
 """
 
 from __future__ import annotations
@@ -30,10 +31,8 @@ def drop_stray_columns(df: DataFrame) -> DataFrame:
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ("date_id",)) -> None:
     """Overwrite ``path`` with ``df`` as Parquet partitioned by ``partition_by``."""
-    spread = [c for c in ("team_id", "athlete_id") if c in df.columns and c not in partition_by]
     if partition_by:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartitionByRange(n, *partition_by, *spread)
+        df = df.hint("rebalance", *partition_by)
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
