@@ -33,13 +33,20 @@ def athlete_names(sessions: DataFrame) -> DataFrame:
     )
 
 
-def daily_rollup(sessions: DataFrame, metrics: Sequence[str] = config.ALL_METRICS) -> DataFrame:
+def daily_rollup(sessions: DataFrame) -> DataFrame:
     """One row per (team_id, athlete_id, date_id) with each metric's min, max or sum.
 
     NULLs are skipped; an all-NULL min or max is NULL and an all-NULL sum is 0.
     The name is the athlete's most frequent name over all of their sessions.
+    Names and metrics that the sessions lack are left out.
     """
-    daily = sessions.groupBy(*DAILY_KEYS).agg(*[_rollup_expr(m) for m in metrics])
+    metrics = [m for m in config.ALL_METRICS if m in sessions.columns]
+    if metrics:
+        daily = sessions.groupBy(*DAILY_KEYS).agg(*[_rollup_expr(m) for m in metrics])
+    else:
+        daily = sessions.select(*DAILY_KEYS).distinct()
+    if "athlete_name" not in sessions.columns:
+        return daily
     named = daily.join(athlete_names(sessions), "athlete_id", "left")
     return named.select(*DAILY_KEYS, "athlete_name", *metrics)
 
@@ -72,8 +79,9 @@ def daily_availability(dated: DataFrame) -> DataFrame:
     order = F.struct("start_ts", "activity_id", "seq")
     tag_0, unknown = _priority_status("tag_0", order)
     tag_1, _ = _priority_status("tag_1", order)
+    name = F.min_by(F.struct(F.col("athlete_name").alias("v")), order)["v"].alias("athlete_name")
     return dated.groupBy("team_id", "athlete_id", "date_id", "position_name").agg(
-        F.min_by(F.struct(F.col("athlete_name").alias("v")), order)["v"].alias("athlete_name"),
+        *[name] * ("athlete_name" in dated.columns),
         tag_0.alias("tag_0"),
         tag_1.alias("tag_1"),
         unknown.alias("unknown"),
@@ -103,7 +111,7 @@ def tagged_daily(availability: DataFrame, day_tags: DataFrame, daily: DataFrame)
     joined = with_tag.join(daily, DAILY_KEYS)
     metrics = [c for c in daily.columns if c not in DAILY_KEYS and c != "athlete_name"]
     return joined.select(
-        *DAILY_KEYS, "position_name", "athlete_name", "tag_0", "tag_1", "tag", "practice_tag", *metrics
+        *DAILY_KEYS, "position_name", *[c for c in daily.columns if c == "athlete_name"], "tag_0", "tag_1", "tag", "practice_tag", *metrics
     )
 
 

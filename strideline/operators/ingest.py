@@ -9,11 +9,13 @@ lands whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from strideline import config
 from strideline.functions.columns import finite_or_null
@@ -59,34 +61,46 @@ def accepted_sessions(raw: DataFrame) -> DataFrame:
     return raw.where(session_rejection(raw).isNull()).withColumn("date_id", parse_iso_date(F.col("date_id")))
 
 
+def session_columns(metrics: Sequence[str] = config.ALL_METRICS, names: bool = True) -> list[str]:
+    """The landed columns that clean sessions with these metrics are made of."""
+    return ["activity_id", "athlete_id", "team_id", *["athlete_name"] * names, "date_id", "fetched_at", "seq", *metrics]
+
+
 def latest_sessions(accepted: DataFrame) -> DataFrame:
-    """The latest landed version of each (activity, athlete): latest fetched_at, then smallest seq."""
+    """The latest landed version of each (activity, athlete): latest fetched_at, then smallest seq.
+
+    Whole rows are compared and shuffled, so select the columns needed first.
+    """
     return _latest(accepted, ["activity_id", "athlete_id"], F.struct(F.col("fetched_at"), -F.col("seq")))
 
 
 def shape_sessions(latest: DataFrame) -> DataFrame:
-    """Output shape of clean sessions: cleaned name, non-finite metrics as NULL."""
+    """Output shape of clean sessions: cleaned name, non-finite metrics as NULL; names and metrics as far as given."""
+    given = set(latest.columns)
     return latest.select(
         "activity_id",
         "athlete_id",
         "team_id",
-        clean_name(F.col("athlete_name")).alias("athlete_name"),
+        *[clean_name(F.col(c)).alias(c) for c in ("athlete_name",) if c in given],
         "date_id",
         "fetched_at",
-        *[finite_or_null(F.col(m)).alias(m) for m in config.ALL_METRICS],
+        *[finite_or_null(F.col(m)).alias(m) for m in config.ALL_METRICS if m in given],
     )
 
 
-def ingest_session_stats(raw: DataFrame) -> Ingested:
+def ingest_session_stats(
+    raw: DataFrame, metrics: Sequence[str] = config.ALL_METRICS, names: bool = True
+) -> Ingested:
     """Validate landed statistics, keep the latest version per athlete session.
 
     Rejected: null activity_id, athlete_id or date_id, or a date_id that is not a
     valid yyyy-MM-dd date. Metric NaN and infinities become NULL; names are
-    NFC, trimmed and single-spaced.
+    NFC, trimmed and single-spaced. The rows carry only ``metrics``, and athlete
+    names if ``names``.
     """
     reason = session_rejection(raw)
     quarantine = raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    rows = shape_sessions(latest_sessions(accepted_sessions(raw)))
+    rows = shape_sessions(latest_sessions(accepted_sessions(raw).select(*session_columns(metrics, names))))
     return Ingested(rows, quarantine)
 
 
@@ -137,8 +151,10 @@ def ingest_activities(
 
 def parse_roster_fetches(payloads: DataFrame) -> DataFrame:
     """Each landed roster fetch with its parsed record array and a refusal reason."""
-    parsed = payloads.withColumn("records", F.from_json(F.col("body"), ROSTER_BODY))
-    looks_like_array = F.ltrim(F.coalesce(F.col("body"), F.lit(""))).startswith("[")
+    # the parser stops at the end of a value; as the only element of a list, nothing may follow the body
+    listed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), ArrayType(ROSTER_BODY))
+    parsed = payloads.withColumn("records", F.when(F.size(listed) == 1, F.get(listed, 0)))
+    looks_like_array = F.col("body").rlike(r"(?s)^[ \t\r\n]*\[.*\][ \t\r\n]*$")
     reason = (
         F.when(F.col("status") != 200, F.concat(F.lit("http status "), F.col("status").cast("string")))
         .when(F.col("body").isNull(), F.lit("null body"))
@@ -187,13 +203,13 @@ def shape_roster(records: DataFrame) -> DataFrame:
     )
 
 
-def ingest_rosters(payloads: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def ingest_rosters(payloads: DataFrame, names: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Roster payloads into one row per (activity_id, athlete_id).
 
     Per activity the latest usable fetch (status 200, body a JSON array of
     objects) is used, latest fetched_at then largest fetch_id. Records lacking
     id, first_name, last_name or tag_list are refused; an athlete listed twice
-    keeps the lowest seq. Returns (rows, refused fetches, refused records).
+    keeps the lowest seq. Athlete names are left out unless ``names``. Returns (rows, refused fetches, refused records).
     """
     fetches = parse_roster_fetches(payloads)
     bad_fetches = fetches.where(F.col("reason").isNotNull()).drop("records")
@@ -204,6 +220,8 @@ def ingest_rosters(payloads: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
         "fetch_id", "activity_id", "team_id", "seq", F.to_json("rec").alias("record"), "reason"
     )
     accepted = shape_roster(records.where(F.col("reason").isNull()))
+    if not names:
+        accepted = accepted.drop("athlete_name")
     rows = _first(accepted, ["activity_id", "athlete_id"], F.col("seq")).drop("fetch_id")
     return rows, bad_fetches, bad_records
 

@@ -85,10 +85,9 @@ def trailing_stats(
     return df.select("*", *out)
 
 
-def _ewma_block(spans: Sequence[int]) -> int:
-    """Block length for scaled running sums: w**-block stays far below overflow."""
-    smallest = min((d - 1) / (d + 1) for d in spans)
-    return max(1, int(500 / -math.log(smallest)))
+def _ewma_block(span: int) -> int:
+    """Days in a block of scaled running sums: w**-block is about e**500, far below overflow."""
+    return max(1, int(500 / -math.log((span - 1) / (span + 1))))
 
 
 def lagged_ewma(
@@ -108,20 +107,20 @@ def lagged_ewma(
     equals the inclusive mean on the last earlier day with a value. That
     inclusive mean is computed from running sums of x * w**-offset within
     fixed blocks of days (keeping the scale factors finite) plus the previous
-    block's totals; anything older weighs under e**-250 and is dropped.
+    block's totals. Each span has blocks of its own length, so what is older than
+    those weighs under e**-490 of the latest value, whatever spans are asked for.
     """
     if any(d < 2 for d in spans):
         raise ValueError("EWMA spans must be at least 2 days")
-    block_len = _ewma_block(spans)
-    base = df.select("*", F.floor(F.col(DAY) / block_len).alias("_block"))
-    offset = F.col(DAY) - F.col("_block") * block_len
-    in_block = Window.partitionBy(*keys, "_block").orderBy(DAY).rowsBetween(Window.unboundedPreceding, 0)
-    prev_block = Window.partitionBy(*keys).orderBy("_block").rangeBetween(-1, -1)
+    base = df.select("*", *[F.floor(F.col(DAY) / _ewma_block(d)).alias(f"_block_{d}") for d in dict.fromkeys(spans)])
     parts = []
     for prefix, src in metrics.items():
         x = F.col(src)
         for d in spans:
-            w = (d - 1) / (d + 1)
+            w, block, block_len = (d - 1) / (d + 1), f"_block_{d}", _ewma_block(d)
+            in_block = Window.partitionBy(*keys, block).orderBy(DAY).rowsBetween(Window.unboundedPreceding, 0)
+            prev_block = Window.partitionBy(*keys).orderBy(block).rangeBetween(-1, -1)
+            offset = F.col(DAY) - F.col(block) * block_len
             g = F.pow(F.lit(w), -offset)
             num_term = x * g
             den_term = F.when(x.isNotNull(), g)

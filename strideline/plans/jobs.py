@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strideline import config
@@ -28,6 +28,18 @@ from strideline.workspace import new_path
 ATHLETE = list(config.ATHLETE_KEYS)
 TEAM = list(config.TEAM_KEYS)
 POSITION = ["team_id", "position_name"]
+#: The metrics that load flags are made of.
+FLAG_METRICS = sorted({m for g in scores.FLAG_GROUPS for m in config.METRIC_GROUPS[g]})
+
+
+def _with_metrics(spark: SparkSession, base: str, metrics: Sequence[str]) -> Warehouse:
+    """A warehouse that carries only ``metrics``, and the load by which an athlete-day's heaviest row is picked."""
+    return Warehouse(spark, base, metrics=["total_player_load", *metrics])
+
+
+def _acwr_columns(metrics: Sequence[str]) -> list[Column]:
+    """Each metric's 7-day over its 28-day exponentially weighted mean."""
+    return [safe_div(F.col(f"{m}_ewma_7"), F.col(f"{m}_ewma_28")).alias(f"{m}_acwr") for m in metrics]
 
 
 def _publish(df: DataFrame, name: str, partition_by: Sequence[str] = ("date_id",)) -> DataFrame:
@@ -80,7 +92,7 @@ def daily_availability(spark: SparkSession, base: str) -> DataFrame:
 
 def day_tag(spark: SparkSession, base: str) -> DataFrame:
     """The session tag and activity most athletes attended, per team day."""
-    return Warehouse(spark, base).day_tags
+    return Warehouse(spark, base, metrics=()).day_tags
 
 
 def tagged_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -107,12 +119,13 @@ def attach_day_tag(spark: SparkSession, base: str) -> DataFrame:
 
 def duration_minutes(spark: SparkSession, base: str) -> DataFrame:
     """Average session duration per athlete-day in minutes."""
-    return daily_ops.duration_minutes(Warehouse(spark, base).daily)
+    return daily_ops.duration_minutes(Warehouse(spark, base, metrics=("average_duration_session", "total_duration")).daily)
 
 
 def select_columns_like(spark: SparkSession, base: str, parts: Sequence[str] = ("tag_", "player_load")) -> DataFrame:
     """The tagged table projected to its keys plus columns whose name contains a part."""
-    tagged = Warehouse(spark, base).tagged
+    metrics = [m for m in config.ALL_METRICS if any(p in m for p in parts)]
+    tagged = Warehouse(spark, base, metrics=metrics, names=any(p in "athlete_name" for p in parts)).tagged
     keys = [*DAILY_KEYS, "position_name"]
     picked = [c for c in tagged.columns if c not in keys and any(p in c for p in parts)]
     picked.sort(key=lambda c: (min(i for i, p in enumerate(parts) if p in c), not c.startswith("total_")))
@@ -121,7 +134,7 @@ def select_columns_like(spark: SparkSession, base: str, parts: Sequence[str] = (
 
 def duplicate_days(spark: SparkSession, base: str) -> DataFrame:
     """Athlete-days holding more than one tagged row."""
-    tagged = Warehouse(spark, base).tagged
+    tagged = Warehouse(spark, base, metrics=()).tagged
     return tagged.groupBy(*DAILY_KEYS).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
 
 
@@ -134,13 +147,13 @@ def _athlete_series(w: Warehouse) -> DataFrame:
 
 def lagged_ewma(spark: SparkSession, base: str, metric: str = "total_player_load") -> DataFrame:
     """Per athlete, lagged exponentially weighted load at 7, 14, 21 and 28 day spans."""
-    df = win.lagged_ewma(_athlete_series(Warehouse(spark, base)), ATHLETE, {"": metric})
+    df = win.lagged_ewma(_athlete_series(_with_metrics(spark, base, [metric])), ATHLETE, {"": metric})
     return df.select(*DAILY_KEYS, *[f"ewma_{d}" for d in config.SPANS])
 
 
 def ewma_acwr(spark: SparkSession, base: str, metric: str = "total_player_load") -> DataFrame:
     """Per athlete-day, the 7-day over the 28-day exponentially weighted load."""
-    df = win.lagged_ewma(_athlete_series(Warehouse(spark, base)), ATHLETE, {"": metric}, (7, 28))
+    df = win.lagged_ewma(_athlete_series(_with_metrics(spark, base, [metric])), ATHLETE, {"": metric}, (7, 28))
     return win.ewma_acwr(df).select(*DAILY_KEYS, "acwr")
 
 
@@ -154,13 +167,13 @@ def acwr_band_days(spark: SparkSession, base: str, metric: str = "total_player_l
 
 def trailing_stddev(spark: SparkSession, base: str, metric: str = "total_player_load") -> DataFrame:
     """Per athlete, population deviation of load over the previous 7 to 28 days."""
-    df = win.trailing_stats(_athlete_series(Warehouse(spark, base)), ATHLETE, {"": metric}, stats=("std",))
+    df = win.trailing_stats(_athlete_series(_with_metrics(spark, base, [metric])), ATHLETE, {"": metric}, stats=("std",))
     return df.select(*DAILY_KEYS, *[f"std_{d}" for d in config.SPANS])
 
 
 def trailing_zscore(spark: SparkSession, base: str, metric: str = "total_player_load") -> DataFrame:
     """Per athlete, today's load against the previous days' mean, in trailing deviations."""
-    df = win.trailing_stats(_athlete_series(Warehouse(spark, base)), ATHLETE, {"": metric}, stats=("z",))
+    df = win.trailing_stats(_athlete_series(_with_metrics(spark, base, [metric])), ATHLETE, {"": metric}, stats=("z",))
     return df.select(*DAILY_KEYS, *[f"z_{d}" for d in config.SPANS])
 
 
@@ -171,19 +184,19 @@ def _tagged_series(w: Warehouse, metric: str) -> DataFrame:
 
 def tagged_mean(spark: SparkSession, base: str, metric: str = "total_player_load") -> DataFrame:
     """Per athlete and session type, mean load on same-tag days in the previous 14 to 28 days."""
-    df = _tagged_series(Warehouse(spark, base), metric)
+    df = _tagged_series(_with_metrics(spark, base, [metric]), metric)
     return df.select(*DAILY_KEYS, "tag", *[f"tagged_mean_{d}" for d in config.TAGGED_SPANS])
 
 
 def tagged_zscore(spark: SparkSession, base: str, metric: str = "total_player_load") -> DataFrame:
     """Per athlete and session type, today's load against the same-tag trailing mean."""
-    df = _tagged_series(Warehouse(spark, base), metric)
+    df = _tagged_series(_with_metrics(spark, base, [metric]), metric)
     return df.select(*DAILY_KEYS, "tag", *[f"tagged_z_{d}" for d in config.TAGGED_SPANS])
 
 
 def tagged_acwr(spark: SparkSession, base: str, metric: str = "total_player_load") -> DataFrame:
     """Per athlete and session type, today's load over the same-tag mean of 28 days."""
-    df = _tagged_series(Warehouse(spark, base), metric)
+    df = _tagged_series(_with_metrics(spark, base, [metric]), metric)
     return df.select(*DAILY_KEYS, "tag", "tagged_acwr")
 
 
@@ -191,7 +204,7 @@ def gated_tagged_metrics(
     spark: SparkSession, base: str, metric: str = "total_player_load", standardize: bool = False
 ) -> DataFrame:
     """Same-tag trailing means that require enough history, and a score from each."""
-    df = _athlete_series(Warehouse(spark, base)).where(F.col("tag").isNotNull())
+    df = _athlete_series(_with_metrics(spark, base, [metric])).where(F.col("tag").isNotNull())
     df = win.gated_tagged_stats(df, ATHLETE, {"": metric}, standardize=standardize)
     return df.select(
         *DAILY_KEYS,
@@ -203,18 +216,18 @@ def gated_tagged_metrics(
 
 def fill_calendar(spark: SparkSession, base: str, metric: str = "total_player_load") -> DataFrame:
     """Every calendar day of each athlete's span, inserted days marked."""
-    return win.fill_calendar(Warehouse(spark, base).heaviest, ATHLETE, metric)
+    return win.fill_calendar(_with_metrics(spark, base, [metric]).heaviest, ATHLETE, metric)
 
 
 def l2_normalize(spark: SparkSession, base: str, metric: str = "total_player_load") -> DataFrame:
     """Each athlete's daily load over the Euclidean norm of their whole series."""
-    df = win.cluster(Warehouse(spark, base).heaviest, ATHLETE)
+    df = win.cluster(_with_metrics(spark, base, [metric]).heaviest, ATHLETE)
     return win.l2_normalize(df, ATHLETE, metric).select(*DAILY_KEYS, "x_l2")
 
 
 def resample_daily(spark: SparkSession, base: str, load: str = "total_player_load") -> DataFrame:
     """Sessions bucketed into calendar days per athlete, empty days kept as rows."""
-    sessions = Warehouse(spark, base).sessions
+    sessions = Warehouse(spark, base, metrics=[load]).sessions
     per_day = sessions.groupBy(*DAILY_KEYS).agg(
         F.count(F.lit(1)).alias("sessions"), F.avg(load).alias("mean_load"), F.max(load).alias("max_load")
     )
@@ -228,21 +241,18 @@ def resample_daily(spark: SparkSession, base: str, load: str = "total_player_loa
 
 
 def _flag_source(w: Warehouse, flag_input: str) -> tuple[DataFrame, dict[str, str]]:
-    metrics = sorted({m for g in scores.FLAG_GROUPS for m in config.METRIC_GROUPS[g]})
     df = w.heaviest
     if flag_input == "raw":
-        return df, {m: m for m in metrics}
+        return df, {m: m for m in FLAG_METRICS}
     if flag_input != "ratio":
         raise ValueError("flag_input must be 'raw' or 'ratio'")
-    df = win.lagged_ewma(win.with_day(win.cluster(df, ATHLETE)), ATHLETE, {m: m for m in metrics}, (7, 28))
-    for m in metrics:
-        df = df.withColumn(f"{m}_acwr", safe_div(F.col(f"{m}_ewma_7"), F.col(f"{m}_ewma_28")))
-    return df, {m: f"{m}_acwr" for m in metrics}
+    df = win.lagged_ewma(win.with_day(win.cluster(df, ATHLETE)), ATHLETE, {m: m for m in FLAG_METRICS}, (7, 28))
+    return df.select("*", *_acwr_columns(FLAG_METRICS)), {m: f"{m}_acwr" for m in FLAG_METRICS}
 
 
 def load_flags(spark: SparkSession, base: str, flag_input: str = "raw") -> DataFrame:
     """High, low or neutral load flag per athlete-day for intensity, density and volume."""
-    df, value_of = _flag_source(Warehouse(spark, base), flag_input)
+    df, value_of = _flag_source(_with_metrics(spark, base, FLAG_METRICS), flag_input)
     return scores.load_flags(df, value_of, DAILY_KEYS)
 
 
@@ -265,22 +275,20 @@ def monthly_flag_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def _ratios(w: Warehouse, metrics: Sequence[str]) -> DataFrame:
     df = win.lagged_ewma(_athlete_series(w), ATHLETE, {m: m for m in metrics}, (7, 28))
-    return df.select(
-        *DAILY_KEYS, *[safe_div(F.col(f"{m}_ewma_7"), F.col(f"{m}_ewma_28")).alias(f"{m}_acwr") for m in metrics]
-    )
+    return df.select(*DAILY_KEYS, *_acwr_columns(metrics))
 
 
 def problem_metrics(spark: SparkSession, base: str) -> DataFrame:
     """How many of the six summary ratios sit outside the band, per athlete-day."""
     summary = config.METRIC_GROUPS["summary"]
-    df = _ratios(Warehouse(spark, base), summary)
+    df = _ratios(_with_metrics(spark, base, summary), summary)
     return df.select(*DAILY_KEYS, scores.problem_count([F.col(f"{m}_acwr") for m in summary]).alias("problem_count"))
 
 
 def out_of_range(spark: SparkSession, base: str) -> DataFrame:
     """Average distance of each group's ratios outside the band, per athlete-day."""
     metrics = sorted({m for ms in config.METRIC_GROUPS.values() for m in ms})
-    df = _ratios(Warehouse(spark, base), metrics)
+    df = _ratios(_with_metrics(spark, base, metrics), metrics)
     names = {"summary": "out_of_range_avg"}
 
     def group_cols(g: str):
@@ -299,12 +307,11 @@ def athlete_composites(spark: SparkSession, base: str) -> DataFrame:
     """Per athlete-day, group means of 28-day z-scores, same-tag ratios and EWMA ratios."""
     metrics = sorted({m for ms in config.METRIC_GROUPS.values() for m in ms})
     mm = {m: m for m in metrics}
-    df = _athlete_series(Warehouse(spark, base))
+    df = _athlete_series(_with_metrics(spark, base, metrics))
     df = win.trailing_stats(df, ATHLETE, mm, spans=(28,), stats=("z",))
     df = win.tagged_stats(df, ATHLETE, mm, spans=())
     df = win.lagged_ewma(df, ATHLETE, mm, (7, 28))
-    for m in metrics:
-        df = df.withColumn(f"{m}_acwr", safe_div(F.col(f"{m}_ewma_7"), F.col(f"{m}_ewma_28")))
+    df = df.select("*", *_acwr_columns(metrics))
     out = []
     for g in config.METRIC_GROUPS:
         out.append(scores.group_means({m: f"{m}_z_28" for m in metrics}, g).alias(f"{g}_z_avg"))
@@ -318,26 +325,26 @@ def athlete_composites(spark: SparkSession, base: str) -> DataFrame:
 
 def full_participants(spark: SparkSession, base: str) -> DataFrame:
     """Athlete-days with full or starter availability, projected for summaries."""
-    return groups.full_participants(Warehouse(spark, base).heaviest)
+    return groups.full_participants(_with_metrics(spark, base, config.ANALYSED_METRICS).heaviest)
 
 
 def _team_daily(w: Warehouse) -> DataFrame:
-    return groups.group_daily(groups.full_participants(w.heaviest), TEAM)
+    return groups.group_daily(groups.full_participants(w.heaviest, metrics=w.metrics), TEAM, w.metrics)
 
 
 def _position_daily(w: Warehouse) -> DataFrame:
-    return groups.group_daily(groups.full_participants(w.heaviest), POSITION)
+    return groups.group_daily(groups.full_participants(w.heaviest, metrics=w.metrics), POSITION, w.metrics)
 
 
 def team_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily mean metrics of full participants per team, with the most common tags."""
-    df = _team_daily(Warehouse(spark, base))
+    df = _team_daily(_with_metrics(spark, base, config.ANALYSED_METRICS))
     return df.select("team_id", "date_id", "tag", "tag_0", *config.ANALYSED_METRICS)
 
 
 def position_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily mean metrics of full participants per team and position, with the most common tags."""
-    df = _position_daily(Warehouse(spark, base))
+    df = _position_daily(_with_metrics(spark, base, config.ANALYSED_METRICS))
     return df.select("team_id", "position_name", "date_id", "tag", "tag_0", *config.ANALYSED_METRICS)
 
 
@@ -347,31 +354,31 @@ def _team_series(w: Warehouse) -> DataFrame:
 
 def group_trailing_mean(spark: SparkSession, base: str, metric: str = "total_player_load") -> DataFrame:
     """Per team, the simple mean of daily means over the previous 7 to 28 days."""
-    df = win.group_trailing(_team_series(Warehouse(spark, base)), TEAM, {"": metric})
+    df = win.group_trailing(_team_series(_with_metrics(spark, base, [metric])), TEAM, {"": metric})
     return df.select("team_id", "date_id", *[f"mean_{d}" for d in config.SPANS])
 
 
 def group_trailing_zscore(spark: SparkSession, base: str, metric: str = "total_player_load") -> DataFrame:
     """Per team, today's mean against the trailing mean, in whole-series deviations."""
-    df = win.group_trailing(_team_series(Warehouse(spark, base)), TEAM, {"": metric})
+    df = win.group_trailing(_team_series(_with_metrics(spark, base, [metric])), TEAM, {"": metric})
     return df.select("team_id", "date_id", *[f"z_{d}" for d in config.SPANS])
 
 
 def absolute_acwr(spark: SparkSession, base: str, metric: str = "total_player_load") -> DataFrame:
     """Per team, today's mean over the simple mean of the previous 28 days."""
-    df = win.group_trailing(_team_series(Warehouse(spark, base)), TEAM, {"": metric})
+    df = win.group_trailing(_team_series(_with_metrics(spark, base, [metric])), TEAM, {"": metric})
     return df.select("team_id", "date_id", "acwr")
 
 
 def series_zscore(spark: SparkSession, base: str, metric: str = "total_player_load") -> DataFrame:
     """Per team, each day's mean standardised against the whole team series."""
-    df = win.series_zscore(_team_series(Warehouse(spark, base)), TEAM, metric)
+    df = win.series_zscore(_team_series(_with_metrics(spark, base, [metric])), TEAM, metric)
     return df.select("team_id", "date_id", "z")
 
 
 def group_tagged_metrics(spark: SparkSession, base: str, metric: str = "total_player_load") -> DataFrame:
     """Per team and session type, same-tag trailing means, z-scores and ratio of daily means."""
-    df = _team_series(Warehouse(spark, base)).where(F.col("tag").isNotNull())
+    df = _team_series(_with_metrics(spark, base, [metric])).where(F.col("tag").isNotNull())
     df = win.tagged_stats(df, TEAM, {"": metric})
     return df.select(
         "team_id",
@@ -387,7 +394,7 @@ def group_composites(spark: SparkSession, base: str) -> DataFrame:
     """Per team day, group means of z-scores, tagged z-scores, tagged ratios and absolute ratios."""
     metrics = sorted({m for ms in config.METRIC_GROUPS.values() for m in ms})
     mm = {m: m for m in metrics}
-    df = _team_series(Warehouse(spark, base))
+    df = _team_series(_with_metrics(spark, base, metrics))
     df = win.group_trailing(df, TEAM, mm, spans=(28,))
     df = win.tagged_stats(df, TEAM, mm, spans=(28,))
     out = []
@@ -403,7 +410,7 @@ def position_acwr_outliers(
     spark: SparkSession, base: str, metric: str = "total_player_load", band: tuple[float, float] = config.FLAG_BAND
 ) -> DataFrame:
     """Position-group days whose mean load is far from the previous four weeks' mean."""
-    df = win.with_day(win.cluster(_position_daily(Warehouse(spark, base)), POSITION))
+    df = win.with_day(win.cluster(_position_daily(_with_metrics(spark, base, [metric])), POSITION))
     df = win.group_trailing(df, POSITION, {"": metric}, spans=())
     low, high = band
     return df.select("team_id", "position_name", "date_id", "acwr").where(
@@ -415,7 +422,7 @@ def approx_position_load_percentiles(
     spark: SparkSession, base: str, load: str = "total_player_load", accuracy: int = 10000
 ) -> DataFrame:
     """Per team, position and month: count, approximate median and 90th percentile of daily load."""
-    df = Warehouse(spark, base).heaviest.where(F.col(load).isNotNull())
+    df = _with_metrics(spark, base, [load]).heaviest.where(F.col(load).isNotNull())
     pct = F.percentile_approx(load, [0.5, 0.9], accuracy)
     out = df.groupBy("team_id", "position_name", month_start(F.col("date_id")).alias("month")).agg(
         F.count(F.lit(1)).alias("n"), pct.alias("_p")
@@ -433,27 +440,27 @@ def _cutoffs(daily: DataFrame, overlap: int = config.OVERLAP_DAYS) -> DataFrame:
 
 def refresh_cutoff(spark: SparkSession, base: str, overlap: int = config.OVERLAP_DAYS) -> DataFrame:
     """Per team, the latest stored day and the date a refresh rebuilds from."""
-    return _cutoffs(Warehouse(spark, base).daily, overlap)
+    return _cutoffs(Warehouse(spark, base, metrics=()).daily, overlap)
 
 
 def date_slice(spark: SparkSession, base: str, lookback: int = config.ATHLETE_LOOKBACK_DAYS) -> DataFrame:
     """Daily rows after the team's cutoff minus the look-back, the slice a refresh recomputes."""
     daily = Warehouse(spark, base).daily
-    cut = _cutoffs(daily).select("team_id", F.date_sub("cutoff", lookback).alias("_from"))
-    return daily.join(cut, "team_id").where(F.col("date_id") > F.col("_from")).select(*daily.columns)
+    cut = _cutoffs(daily).select(F.col("team_id").alias("_team"), F.date_sub("cutoff", lookback).alias("_from"))
+    return daily.join(cut, F.col("team_id").eqNullSafe(F.col("_team"))).where(F.col("date_id") > F.col("_from")).select(*daily.columns)
 
 
 def latest_day_counts(spark: SparkSession, base: str, days: int = 10) -> DataFrame:
     """Per team, athlete rows on each of the latest ten days."""
-    counts = Warehouse(spark, base).daily.groupBy("team_id", "date_id").agg(F.count(F.lit(1)).alias("rows"))
+    counts = Warehouse(spark, base, metrics=()).daily.groupBy("team_id", "date_id").agg(F.count(F.lit(1)).alias("rows"))
     rank = F.row_number().over(Window.partitionBy("team_id").orderBy(F.col("date_id").desc()))
     return counts.select("*", rank.alias("_r")).where(F.col("_r") <= days).drop("_r")
 
 
 def metric_view(spark: SparkSession, base: str, view: str = "summary", days: int = 7) -> DataFrame:
     """A named metric group for each athlete over the team's last few days."""
-    heaviest = Warehouse(spark, base).heaviest
     metrics = list(dict.fromkeys(config.METRIC_VIEWS[view]))
+    heaviest = Warehouse(spark, base, metrics=["total_player_load", *metrics], names=True).heaviest
     latest = heaviest.groupBy("team_id").agg(F.max("date_id").alias("_latest"))
     recent = heaviest.join(latest, "team_id").where(F.col("date_id") > F.date_sub("_latest", days))
     return recent.select(*DAILY_KEYS, "athlete_name", "tag", *metrics)
@@ -491,7 +498,7 @@ def late_row_report(spark: SparkSession, base: str, allowed_days: int = config.O
 
 def unrostered_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Athlete sessions with statistics but no roster record, and the reverse."""
-    w = Warehouse(spark, base)
+    w = Warehouse(spark, base, metrics=())
     keys = ["activity_id", "athlete_id"]
     stats = w.sessions.select(*keys, "team_id", F.lit("stats_only").alias("side"))
     roster = w.rosters.select(*keys, "team_id", F.lit("roster_only").alias("side"))
@@ -503,7 +510,7 @@ def unrostered_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 def date_disagreements(spark: SparkSession, base: str) -> DataFrame:
     """Statistics rows whose day differs from their activity's local start day."""
-    w = Warehouse(spark, base)
+    w = Warehouse(spark, base, metrics=())
     acts = w.activities.select("activity_id", F.col("date_id").alias("activity_date"), "start_ts")
     joined = w.sessions.join(acts, "activity_id")
     return joined.where(F.col("date_id") != F.col("activity_date")).select(
@@ -518,7 +525,7 @@ def date_disagreements(spark: SparkSession, base: str) -> DataFrame:
 
 def namesake_athletes(spark: SparkSession, base: str) -> DataFrame:
     """Names that several athletes of one team share."""
-    daily = Warehouse(spark, base).daily.where(F.col("athlete_name").isNotNull())
+    daily = Warehouse(spark, base, metrics=(), names=True).daily.where(F.col("athlete_name").isNotNull())
     pairs = daily.select("team_id", "athlete_name", "athlete_id").distinct()
     out = pairs.groupBy("team_id", "athlete_name").agg(
         F.count(F.lit(1)).alias("ids"), F.sort_array(F.collect_list("athlete_id")).alias("athlete_ids")
@@ -529,7 +536,9 @@ def namesake_athletes(spark: SparkSession, base: str) -> DataFrame:
 def error_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per team, metric and error type: reported errors and how many sit on a missing value."""
     w = Warehouse(spark, base)
-    latest = ingest.latest_sessions(ingest.accepted_sessions(w.raw_sessions))
+    latest = ingest.latest_sessions(
+        ingest.accepted_sessions(w.raw_sessions).select(*ingest.session_columns(names=False), "errors")
+    )
     values = F.create_map(*[x for m in config.ALL_METRICS for x in (F.lit(m), finite_or_null(F.col(m)))])
     entries = latest.select("team_id", values.alias("_values"), F.explode("errors").alias("metric", "note"))
     value = F.try_element_at(F.col("_values"), slug_column_form(F.col("metric")))
@@ -540,7 +549,7 @@ def error_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def squad_availability(spark: SparkSession, base: str) -> DataFrame:
     """Per team day, athletes on the roster in each availability status."""
-    avail = Warehouse(spark, base).availability
+    avail = Warehouse(spark, base, metrics=()).availability
     t = F.col("tag_0")
 
     def athletes_where(cond):
@@ -556,7 +565,7 @@ def squad_availability(spark: SparkSession, base: str) -> DataFrame:
 
 def weekly_load_totals(spark: SparkSession, base: str, load: str = "total_player_load") -> DataFrame:
     """Per athlete and calendar week: total load, active days and the peak day's load."""
-    daily = Warehouse(spark, base).daily
+    daily = Warehouse(spark, base, metrics=[load]).daily
     return daily.groupBy(*ATHLETE, week_start(F.col("date_id")).alias("week_start")).agg(
         F.sum(load).alias("load"), F.count(F.lit(1)).alias("days"), F.max(load).alias("peak_load")
     )
@@ -564,7 +573,7 @@ def weekly_load_totals(spark: SparkSession, base: str, load: str = "total_player
 
 def approx_active_athletes(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Per team and month, an estimate of distinct athletes with any session."""
-    sessions = Warehouse(spark, base).sessions
+    sessions = Warehouse(spark, base, metrics=()).sessions
     return sessions.groupBy("team_id", month_start(F.col("date_id")).alias("month")).agg(
         F.approx_count_distinct("athlete_id", rsd).cast("double").alias("athletes_est")
     )
@@ -575,13 +584,13 @@ def approx_active_athletes(spark: SparkSession, base: str, rsd: float = 0.01) ->
 
 def month_calendar(spark: SparkSession, base: str) -> DataFrame:
     """Every date of each month holding recorded athlete days."""
-    months = Warehouse(spark, base).daily.select(month_start(F.col("date_id")).alias("month")).distinct()
+    months = Warehouse(spark, base, metrics=()).daily.select(month_start(F.col("date_id")).alias("month")).distinct()
     return months.select("month", F.explode(month_dates(F.col("month"))).alias("date_id"))
 
 
 def shifted_month_calendar(spark: SparkSession, base: str, shift: int = 1) -> DataFrame:
     """For each recorded day, every date of the month ``shift`` months earlier."""
-    anchors = Warehouse(spark, base).daily.select(F.col("date_id").alias("anchor_date")).distinct()
+    anchors = Warehouse(spark, base, metrics=()).daily.select(F.col("date_id").alias("anchor_date")).distinct()
     shifted = F.add_months(F.col("anchor_date"), -shift)
     return anchors.select("anchor_date", F.explode(month_dates(shifted)).alias("date_id"))
 
@@ -713,18 +722,20 @@ def backfill(spark: SparkSession, base: str, after: str = config.BACKFILL_START)
 # ---------------------------------------------------------------- history tables
 
 
-def write_history_tables(spark: SparkSession, base: str) -> DataFrame:
+def write_history_tables(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Publish daily_stats and tagged_daily as headed CSV and as date-partitioned Parquet.
 
-    Returns one row per table and format with the rows read back from what was written.
+    The tables go to ``<path>/<table>_parquet`` and ``<path>/<table>_csv``, replacing what
+    was there; ``path`` is a new folder by default. The CSV is written from the Parquet
+    copy. Returns one row per table and format with the rows read back from what was written.
     """
     w = Warehouse(spark, base)
+    path = (path or new_path(spark, "history_tables")).rstrip("/")
     counts = []
     for name, df in (("daily_stats", w.daily), ("tagged_daily", w.tagged)):
-        pq = new_path(spark, f"{name}_parquet")
-        csv = new_path(spark, f"{name}_csv")
+        pq, csv = f"{path}/{name}_parquet", f"{path}/{name}_csv"
         history.write_parquet(df, pq)
-        history.write_csv(df, csv, order_by=("date_id", "athlete_name"))
+        history.write_csv(spark.read.parquet(pq).select(*df.columns), csv, order_by=("date_id", "athlete_name"))
         for fmt, reader in (("csv", spark.read.option("header", True).csv(csv)), ("parquet", spark.read.parquet(pq))):
             counts.append(reader.agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("table"), F.lit(fmt).alias("format"), "rows"
@@ -779,29 +790,41 @@ def refresh_replay(spark: SparkSession, base: str, overlap: int = config.OVERLAP
 # ---------------------------------------------------------------- streams
 
 
-def stream_daily_rollup(spark: SparkSession, base: str, overlap: int = config.OVERLAP_DAYS) -> DataFrame:
-    """The athlete daily table maintained from the landed statistics read as a stream."""
+def stream_daily_rollup(spark: SparkSession, base: str, overlap: int = config.OVERLAP_DAYS, root: str | None = None) -> DataFrame:
+    """The athlete daily table maintained from the landed statistics read as a stream.
+
+    ``root`` keeps the stream's checkpoint and tables: a later call with the same root
+    goes on where the last one ended. A new folder is taken by default.
+    """
     from strideline.streaming import daily_stream
 
-    root = new_path(spark, "daily_stream")
+    root = root or new_path(spark, "daily_stream")
     daily = daily_stream.stream_daily(spark, daily_stream.session_stream(spark, base), root, overlap)
     return _publish(daily, "daily_streamed")
 
 
-def upsert_activities(spark: SparkSession, base: str) -> DataFrame:
-    """One current row per activity from the stream of repeated activity pulls."""
+def upsert_activities(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """One current row per activity from the stream of repeated activity pulls.
+
+    ``root`` keeps the stream's checkpoint and tables: a later call with the same root
+    goes on where the last one ended. A new folder is taken by default.
+    """
     from strideline.streaming import merges
 
-    root = new_path(spark, "activity_upserts")
+    root = root or new_path(spark, "activity_upserts")
     return merges.upsert_activities(spark, merges.activity_stream(spark, base), root)
 
 
-def latest_athlete_status(spark: SparkSession, base: str) -> DataFrame:
-    """Each athlete's current position and availability from the stream of roster fetches."""
+def latest_athlete_status(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Each athlete's current position and availability from the stream of roster fetches.
+
+    ``root`` keeps the stream's checkpoint and tables: a later call with the same root
+    goes on where the last one ended. A new folder is taken by default.
+    """
     from strideline.streaming import merges
 
-    w = Warehouse(spark, base)
-    root = new_path(spark, "athlete_status")
+    w = Warehouse(spark, base, metrics=())
+    root = root or new_path(spark, "athlete_status")
     return merges.latest_athlete_status(spark, merges.roster_stream(spark, base), w.activities, root)
 
 
@@ -819,11 +842,11 @@ def team_summary(spark: SparkSession, base: str, blank_is_full: bool = False) ->
     """The team summary table: full participants' daily means with trailing, tagged and composite measures."""
     from strideline.plans import reports
 
-    return reports.group_summary(Warehouse(spark, base).heaviest, TEAM, blank_is_full=blank_is_full)
+    return reports.group_summary(_with_metrics(spark, base, config.ANALYSED_METRICS).heaviest, TEAM, blank_is_full=blank_is_full)
 
 
 def position_summary(spark: SparkSession, base: str, blank_is_full: bool = False) -> DataFrame:
     """The position summary table: the team summary per team and position."""
     from strideline.plans import reports
 
-    return reports.group_summary(Warehouse(spark, base).heaviest, POSITION, blank_is_full=blank_is_full)
+    return reports.group_summary(_with_metrics(spark, base, config.ANALYSED_METRICS).heaviest, POSITION, blank_is_full=blank_is_full)

@@ -2,12 +2,16 @@
 
 ``Warehouse`` reads the landed tables under one base folder and exposes each
 layer as a DataFrame. Layers are built lazily and memoised per instance, so a
-job that needs several layers shares one logical plan and Catalyst prunes
-whatever a job does not use.
+job that needs several layers shares one logical plan.
+
+Picking the latest version of a row compares whole rows, and Spark can't prune
+columns inside that comparison. A job that needs few metrics therefore names
+them, and only those are read and shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +23,21 @@ from strideline.sources import tables
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, base: str, after: str = config.BACKFILL_START):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base: str,
+        after: str = config.BACKFILL_START,
+        metrics: Sequence[str] | None = None,
+        names: bool | None = None,
+    ):
+        """``metrics``: the metrics that the layers carry, all by default. ``names``: whether they carry
+        athlete names, by default only with all metrics."""
         self.spark = spark
         self.base = base
         self.after = after
+        self.metrics = config.ALL_METRICS if metrics is None else list(dict.fromkeys(metrics))
+        self.names = metrics is None if names is None else names
 
     # landed tables
     @cached_property
@@ -52,7 +67,7 @@ class Warehouse:
     # ingest
     @cached_property
     def session_ingest(self) -> ingest.Ingested:
-        return ingest.ingest_session_stats(self.raw_sessions)
+        return ingest.ingest_session_stats(self.raw_sessions, self.metrics, self.names)
 
     @property
     def sessions(self) -> DataFrame:
@@ -68,7 +83,7 @@ class Warehouse:
 
     @cached_property
     def roster_ingest(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        return ingest.ingest_rosters(self.raw_payloads)
+        return ingest.ingest_rosters(self.raw_payloads, self.names)
 
     @property
     def rosters(self) -> DataFrame:

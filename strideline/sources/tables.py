@@ -11,6 +11,11 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base: str, name: str) -> str:
+    """A pattern that only this table's path fits. A stream reads a pattern whether it fits a file or a folder of files."""
+    return f"{base.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema."""
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(base, name))

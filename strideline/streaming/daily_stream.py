@@ -21,6 +21,7 @@ from strideline import config
 from strideline.functions.dates import utc_date
 from strideline.operators import daily as daily_ops
 from strideline.operators import ingest
+from strideline.sources.tables import stream_path
 from strideline.sources.schemas import SESSION_STATS
 from strideline.streaming.batches import latest_version, read_batches, run_available, write_batch
 
@@ -89,4 +90,4 @@ def daily_table(spark: SparkSession, root: str) -> DataFrame:
 
 def session_stream(spark: SparkSession, base: str, table: str = "session_stats") -> DataFrame:
     """Landed statistics under ``base`` as a streaming source with the declared schema."""
-    return spark.readStream.schema(SESSION_STATS).option("pathGlobFilter", f"{table}.parquet").parquet(base)
+    return spark.readStream.schema(SESSION_STATS).parquet(stream_path(base, table))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strideline.operators import ingest
+from strideline.sources.tables import stream_path
 from strideline.sources.schemas import ACTIVITIES, ROSTER_PAYLOADS
 from strideline.streaming.batches import latest_version, run_available, write_batch
 
@@ -123,8 +124,8 @@ def latest_athlete_status(spark: SparkSession, source: DataFrame, activities: Da
 
 
 def activity_stream(spark: SparkSession, base: str, table: str = "activities") -> DataFrame:
-    return spark.readStream.schema(ACTIVITIES).option("pathGlobFilter", f"{table}.parquet").parquet(base)
+    return spark.readStream.schema(ACTIVITIES).parquet(stream_path(base, table))
 
 
 def roster_stream(spark: SparkSession, base: str, table: str = "roster_payloads") -> DataFrame:
-    return spark.readStream.schema(ROSTER_PAYLOADS).option("pathGlobFilter", f"{table}.parquet").parquet(base)
+    return spark.readStream.schema(ROSTER_PAYLOADS).parquet(stream_path(base, table))
