@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strideline.llm.store import stored
 
 #: Rows in a bucket, on average.
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 5_000
 
 
 def ranked(rows: DataFrame, group: Column, share: Column, order: list[Column], buckets: int) -> DataFrame:
