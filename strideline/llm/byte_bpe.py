@@ -11,21 +11,28 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache, partial
 from heapq import heappop, heappush
-from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces whose ids a worker remembers before it starts afresh; bounds its memory.
-REMEMBERED_PIECES = 700_000
+REMEMBERED_PIECES = 500_000
 #: Longer pieces are rarely met twice, so they are not remembered.
 REMEMBERED_CHARS = 64
+#: Python keeps one copy of each number up to this, so that a list of them is fast and small.
+SHORT_BYTES = 256
+#: The pieces of a longer text are taken one by one instead of all at once.
+LONG_CHARS = 1 << 18
+#: Texts whose ids a worker returns at a time.
+SLICE_ROWS = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -68,13 +75,14 @@ class RankQueue:
 
 
 class ByteBpe(dict):
-    """Encoder for one table of merge ranks; as a dict, the ids of the pieces met so far."""
+    """Encoder for one table of merge ranks; as a dict, the ids (packed as int32) of the pieces met so far."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
         self.ranks = ranks
+        self.tokens = {rank: token for token, rank in ranks.items()}
         self.queue = RankQueue(max(ranks.values()) + 1)
-        self.pieces = regex.compile(SPLIT_PATTERN).findall
+        self.split = regex.compile(SPLIT_PATTERN)
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one piece."""
@@ -82,9 +90,10 @@ class ByteBpe(dict):
         if (rank := rank_of(piece)) is not None:
             return [rank]
         n = len(piece)
-        after = array("q", range(1, n + 2))  # where the next part starts
-        before = array("q", range(-1, n))
-        waiting = array("q", [-1]) * (n + 1)  # rank of the part that starts here with the next one
+        numbers = list if n < SHORT_BYTES else partial(array, "q")
+        after = numbers(range(1, n + 2))  # where the next part starts
+        before = numbers(range(-1, n))
+        waiting = numbers((-1,)) * (n + 1)  # rank of the part that starts here with the next one
         for i in range(n - 1):
             if (rank := rank_of(piece[i : i + 2])) is not None:
                 waiting[i] = rank
@@ -111,17 +120,40 @@ class ByteBpe(dict):
             i = after[i]
         return ids
 
-    def __missing__(self, piece: str) -> list[int]:
-        ids = self.merge(piece.encode())
+    def __missing__(self, piece: str) -> bytes:
+        ids = array("i", self.merge(piece.encode())).tobytes()
         if len(piece) <= REMEMBERED_CHARS:
             if len(self) >= REMEMBERED_PIECES:
                 self.clear()
             self[piece] = ids
         return ids
 
-    def encode(self, text: str) -> array:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text."""
-        return array("i", chain.from_iterable(map(self.__getitem__, self.pieces(text))))
+        pieces = self.split.findall(text) if len(text) < LONG_CHARS else (found[0] for found in self.split.finditer(text))
+        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int32)
+
+    def decode(self, ids: list[int]) -> bytes:
+        """The bytes that ``ids`` stand for."""
+        return b"".join(map(self.tokens.__getitem__, ids))
+
+
+@lru_cache(maxsize=1)
+def _worker_bpe(ranks: Broadcast) -> ByteBpe:
+    """One encoder for all tasks of a worker, so that a later task still knows the pieces of earlier ones."""
+    return ByteBpe(ranks.value)
+
+
+def _slices(batches: Iterator[pa.Array]) -> Iterator[list]:
+    """The values of all batches, ``SLICE_ROWS`` at a time; bounds what a worker holds besides its input."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS).to_pylist()
+
+
+def _id_lists(ids: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate(ids))
 
 
 def encoder(spark: SparkSession, ranks_path: str):
@@ -132,28 +164,46 @@ def encoder(spark: SparkSession, ranks_path: str):
     """
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = ByteBpe(ranks.value)
-        for texts in batches:
-            yield pd.Series([np.frombuffer(bpe.encode(text or ""), np.int32) for text in texts], dtype=object)
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = _worker_bpe(ranks)
+        for texts in _slices(batches):
+            yield _id_lists([bpe.encode(text or "") for text in texts])
 
     return encode
 
 
 def decoder(spark: SparkSession, ranks_path: str):
     """A function from a column of token ids to the bytes they stand for; null stays null."""
-    tokens = spark.sparkContext.broadcast({rank: token for token, rank in read_ranks(ranks_path).items()})
+    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = tokens.value.__getitem__
-        for lists in batches:
-            yield pd.Series([None if ids is None else b"".join(map(token, ids.tolist())) for ids in lists], dtype=object)
+    @F.arrow_udf("binary")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = _worker_bpe(ranks)
+        for lists in _slices(batches):
+            yield pa.array([None if ids is None else bpe.decode(ids) for ids in lists], pa.binary())
 
     return decode
 
 
+def round_trip(spark: SparkSession, ranks_path: str):
+    """A function from a text column to ``struct<ids array<int>, decoded binary>``, to check an encoding.
+
+    Both steps share a worker, which halves the memory that an executor needs for them.
+    """
+    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = _worker_bpe(ranks)
+        for texts in _slices(batches):
+            ids = [bpe.encode(text or "") for text in texts]
+            decoded = pa.array([bpe.decode(of_text.tolist()) for of_text in ids], pa.binary())
+            yield pa.StructArray.from_arrays([_id_lists(ids), decoded], ["ids", "decoded"])
+
+    return there_and_back
+
+
 def ids_text(ids: Column) -> Column:
     """Decimal ids joined by commas."""
     return F.array_join(ids.cast("array<string>"), ",")

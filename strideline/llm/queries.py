@@ -29,13 +29,13 @@ def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, base: str) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of the bytes they decode to."""
-    path = tokenizer_file(RANKS_FILE)
-    docs = _table(spark, base, "documents").select("doc_id", byte_bpe.encoder(spark, path)("text").alias("ids"))
+    coded = byte_bpe.round_trip(spark, tokenizer_file(RANKS_FILE))
+    docs = _table(spark, base, "documents").select("doc_id", coded("text").alias("coded"))
     return docs.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(byte_bpe.ids_text(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoder(spark, path)("ids"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(byte_bpe.ids_text(F.col("coded.ids")), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -46,6 +46,8 @@ def test_columns_of_ids_and_bytes(spark):
     assert [bytes(row["back"]).decode() for row in rows] == [text or "" for text in texts]
     assert rows[1]["ids"] == rows[2]["ids"] == []
     assert ids.limit(0).select(byte_bpe.decoder(spark, RANKS)("ids")).count() == 0
+    both = df.select("doc_id", byte_bpe.round_trip(spark, RANKS)("text").alias("coded")).orderBy("doc_id").collect()
+    assert [(row["coded"]["ids"], row["coded"]["decoded"]) for row in both] == [(row["ids"], row["back"]) for row in rows]
 
 
 @pytest.mark.parametrize(("chunk", "overlap"), [(64, 16), (100, 20), (1000, 50)])
