@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces whose ids a worker remembers before it starts afresh; bounds its memory.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 1_200_000
 #: Longer pieces are rarely met twice, so they are not remembered.
 REMEMBERED_CHARS = 64
 #: Python keeps one copy of each number up to this, so that a list of them is fast and small.
