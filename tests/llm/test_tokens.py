@@ -58,6 +58,25 @@ def test_joined_chunks_count_as_the_whole(chunk, overlap):
         assert token_counts.count_joined(tokenizer, text, chunk, overlap) == whole
 
 
+def test_merge_ranks_give_the_same_ids():
+    with open(DEFINITION, encoding="utf-8") as source:
+        definition = source.read()
+    tokenizer, ranks = Tokenizer.from_str(definition), token_counts.rank_encoding(definition)
+    every_letter = [f"a{chr(c)}a 1{chr(c)}1 !{chr(c)}! {chr(c)}  {chr(c)}" for c in range(0x110000) if not 0xD800 <= c < 0xE000 and (c < 0x3000 or c % 7 == 0)]
+    texts = odd_texts() + every_letter
+    for text, found in zip(texts, tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+        assert ranks.encode(text, allowed_special="all") == found.ids
+
+
+def test_other_tokenizers_are_not_stated_as_ranks():
+    with open(os.path.join(FOLDER, "word_bpe_49k.json"), encoding="utf-8") as source:
+        definition = source.read()
+    assert token_counts.rank_encoding(definition) is None
+    texts = ["Many words, many  tokens", "", "x" * 500]
+    tokenizer = Tokenizer.from_str(definition)
+    assert token_counts.count_batch(definition, texts) == [len(tokenizer.encode(t, add_special_tokens=False)) for t in texts]
+
+
 def test_counts_of_a_column(spark, monkeypatch):
     texts = [*odd_texts()[:9], None, "many words " * 30_000]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
