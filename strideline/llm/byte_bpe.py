@@ -34,6 +34,8 @@ LONG_CHARS = 1 << 18
 #: Texts whose ids a worker returns at a time.
 SLICE_ROWS = 500
 
+BITS = [1 << bit for bit in range(256)]
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Merge ranks by token bytes, from a file of base64 tokens and ranks."""
@@ -41,39 +43,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class RankQueue:
-    """Positions in buckets by rank, taken from the lowest rank and leftmost position up.
-
-    ``words`` has a bit for each rank whose bucket holds any, ``top`` a bit for each such word.
-    """
-
-    def __init__(self, ranks: int) -> None:
-        self.buckets: dict[int, list[int]] = {}
-        self.words = [0] * ((ranks >> 8) + 1)
-        self.top = 0
-
-    def push(self, rank: int, position: int) -> None:
-        if rank in self.buckets:
-            heappush(self.buckets[rank], position)
-        else:
-            self.buckets[rank] = [position]
-            self.words[rank >> 8] |= 1 << (rank & 255)
-            self.top |= 1 << (rank >> 8)
-
-    def pop(self) -> tuple[int, int]:
-        word = (self.top & -self.top).bit_length() - 1
-        bits = self.words[word]
-        rank = word << 8 | (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        if len(bucket) > 1:
-            return rank, heappop(bucket)
-        del self.buckets[rank]
-        self.words[word] = bits = bits & (bits - 1)
-        if not bits:
-            self.top &= self.top - 1
-        return rank, bucket[0]
-
-
 class ByteBpe(dict):
     """Encoder for one table of merge ranks; as a dict, the ids (packed as int32) of the pieces met so far."""
 
@@ -81,42 +50,62 @@ class ByteBpe(dict):
         super().__init__()
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.queue = RankQueue(max(ranks.values()) + 1)
+        last = max(ranks.values())
+        self.bits = {token: last - rank for token, rank in ranks.items()}  # the lowest rank has the highest bit
+        self.words = [0] * ((last >> 8) + 1)  # of the bitmap; all 0 between pieces
         self.split = regex.compile(SPLIT_PATTERN)
 
     def merge(self, piece: bytes) -> list[int]:
-        """Ids of one piece."""
-        rank_of, push, pop = self.ranks.get, self.queue.push, self.queue.pop
-        if (rank := rank_of(piece)) is not None:
+        """Ids of one piece.
+
+        ``buckets`` has the positions waiting to merge by the bit of their rank, ``words`` a
+        bit for each bucket, and ``top`` a bit for each word that isn't 0. The highest bit
+        is next, and of a bucket the leftmost position.
+        """
+        if (rank := self.ranks.get(piece)) is not None:
             return [rank]
+        bit_of = self.bits.get
         n = len(piece)
         numbers = list if n < SHORT_BYTES else partial(array, "q")
         after = numbers(range(1, n + 2))  # where the next part starts
         before = numbers(range(-1, n))
-        waiting = numbers((-1,)) * (n + 1)  # rank of the part that starts here with the next one
-        for i in range(n - 1):
-            if (rank := rank_of(piece[i : i + 2])) is not None:
-                waiting[i] = rank
-                push(rank, i)
-        while self.queue.top:
-            rank, i = pop()
-            if waiting[i] != rank:  # one of the two parts has merged otherwise since
-                continue
+        waiting = numbers((-1,)) * (n + 1)  # bit of the part that starts here with the next one
+        buckets, words, top = {}, self.words, 0
+        changed = range(n - 1)
+        while True:
+            for i in changed:
+                bit = waiting[i] = bit_of(piece[i : after[after[i]]], -1)
+                if bit in buckets:
+                    heappush(buckets[bit], i)
+                elif bit >= 0:
+                    buckets[bit] = [i]
+                    words[bit >> 8] |= BITS[bit & 255]
+                    top |= 1 << (bit >> 8)
+            while top:
+                word = top.bit_length() - 1
+                low = words[word].bit_length() - 1
+                bit = word << 8 | low
+                i = heappop(buckets[bit])
+                if not buckets[bit]:
+                    del buckets[bit]
+                    words[word] ^= BITS[low]
+                    if not words[word]:
+                        top ^= 1 << word
+                if waiting[i] == bit:  # else one of the two parts has merged otherwise since
+                    break
+            else:
+                break
             gone = after[i]
             end = after[i] = after[gone]
             before[end] = i
             waiting[gone] = waiting[i] = -1
-            if end < n and (rank := rank_of(piece[i : after[end]])) is not None:
-                waiting[i] = rank
-                push(rank, i)
-            if i:
-                left = before[i]
-                waiting[left] = rank = rank_of(piece[left:end], -1)
-                if rank >= 0:
-                    push(rank, left)
+            if end < n:
+                changed = (before[i], i) if i else (i,)
+            else:
+                changed = (before[i],) if i else ()
         ids, i = [], 0
         while i < n:
-            ids.append(rank_of(piece[i : after[i]]))
+            ids.append(self.ranks[piece[i : after[i]]])
             i = after[i]
         return ids
 
