@@ -14,6 +14,9 @@ from strideline.llm import byte_bpe, decontaminate, language_id, secret_scan, si
 from strideline.llm.queries import RANKS_FILE, tokenizer_file
 from strideline.llm.store import stored
 
+#: Fewer than the encoder's own default: its workers stay, and the other stages need the memory.
+REMEMBERED_PIECES = 200_000
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose language can't be told: those without a letter, and null texts."""
@@ -42,7 +45,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, lang, source, ids): what a training run reads."""
-    encode = byte_bpe.encoder(spark, tokenizer_file(RANKS_FILE))
+    encode = byte_bpe.encoder(spark, tokenizer_file(RANKS_FILE), remembered=REMEMBERED_PIECES)
     return docs.select("doc_id", "lang", "source", encode("text").alias("ids"))
 
 

@@ -46,8 +46,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class ByteBpe(dict):
     """Encoder for one table of merge ranks; as a dict, the ids (packed as int32) of the pieces met so far."""
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
+    def __init__(self, ranks: dict[bytes, int], remembered: int = REMEMBERED_PIECES) -> None:
         super().__init__()
+        self.remembered = remembered
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         last = max(ranks.values())
@@ -112,7 +113,7 @@ class ByteBpe(dict):
     def __missing__(self, piece: str) -> bytes:
         ids = array("i", self.merge(piece.encode())).tobytes()
         if len(piece) <= REMEMBERED_CHARS:
-            if len(self) >= REMEMBERED_PIECES:
+            if len(self) >= self.remembered:
                 self.clear()
             self[piece] = ids
         return ids
@@ -128,9 +129,9 @@ class ByteBpe(dict):
 
 
 @lru_cache(maxsize=1)
-def _worker_bpe(ranks: Broadcast) -> ByteBpe:
+def _worker_bpe(ranks: Broadcast, remembered: int = REMEMBERED_PIECES) -> ByteBpe:
     """One encoder for all tasks of a worker, so that a later task still knows the pieces of earlier ones."""
-    return ByteBpe(ranks.value)
+    return ByteBpe(ranks.value, remembered)
 
 
 def _slices(batches: Iterator[pa.Array]) -> Iterator[list]:
@@ -145,17 +146,18 @@ def _id_lists(ids: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(ends, np.concatenate(ids))
 
 
-def encoder(spark: SparkSession, ranks_path: str):
+def encoder(spark: SparkSession, ranks_path: str, remembered: int = REMEMBERED_PIECES):
     """A function from a text column to its token ids (``array<int>``).
 
     A null text has no ids, as an empty one. The driver reads the rank file, whose
-    size is fixed, and sends it to the executors.
+    size is fixed, and sends it to the executors. Their workers outlive the job and keep
+    the ids of ``remembered`` pieces, about 150 bytes each; fewer leave other jobs more room.
     """
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = _worker_bpe(ranks)
+        bpe = _worker_bpe(ranks, remembered)
         for texts in _slices(batches):
             yield _id_lists([bpe.encode(text or "") for text in texts])
 

@@ -29,11 +29,10 @@ def test_ids_are_those_of_the_library_and_decode_to_the_text():
         assert list(own.encode(text)) == library.encode_ordinary(text)
 
 
-def test_forgetting_pieces_changes_nothing(monkeypatch):
-    monkeypatch.setattr(byte_bpe, "REMEMBERED_PIECES", 3)
+def test_forgetting_pieces_changes_nothing():
     ranks = byte_bpe.read_ranks(RANKS)
     text = "unheard words again and again unheard wordings reheard"
-    few = byte_bpe.ByteBpe(ranks)
+    few = byte_bpe.ByteBpe(ranks, remembered=3)
     assert b"".join({rank: token for token, rank in ranks.items()}[i] for i in few.encode(text)) == text.encode()
     assert len(few) <= 3
 
