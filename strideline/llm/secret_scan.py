@@ -4,7 +4,9 @@ Three patterns find assignments, access keys and long hexadecimal strings. Other
 strings are judged by novelty: a string near a word such as ``token`` or ``auth``
 is compressed with zstandard, primed with the surrounding text and common code
 identifiers. A name or a repeated word costs a few bytes then; a random key costs
-about as many as it has.
+about as many as it has. Long strings are judged in pieces, as zstandard would pack
+even random letters by their frequency. Words that are merely long are told from
+random letters by their pairs of letters.
 """
 
 from __future__ import annotations
@@ -33,14 +35,19 @@ ASSIGN_WORDS = ("passw", "secret", "token", "api")
 SENSITIVE = re.compile(r"password|passwd|passphrase|secret|token|api[_-]?key|auth|bearer|credential|private[_-]?key", re.IGNORECASE)
 #: A text without any of these, lower-cased, has no sensitive word.
 SENSITIVE_WORDS = (*ASSIGN_WORDS, "passp", "auth", "bearer", "credential", "private")
-#: Letters and digits mixed, which names of things seldom are.
-CANDIDATE = re.compile(r"(?=[A-Za-z+/_.=-]*[0-9])(?=[0-9+/_.=-]*[A-Za-z])[A-Za-z0-9+/_.=-]{12,}")
+#: Strings with a letter, as keys and passwords are written.
+CANDIDATE = re.compile(r"(?=[0-9+/_.=-]*[A-Za-z])[A-Za-z0-9+/_.=-]{12,}")
+DIGIT = re.compile(r"[0-9]")
 #: Characters after a sensitive word in which a candidate may start.
 REACH = 48
 #: Characters on either side of a candidate that prime the compressor.
 CONTEXT = 256
 #: Compressed bytes for each byte of a candidate from which it counts as random.
 NOVELTY = 0.9
+#: Characters judged at once, at most: zstandard packs by letter frequency from 64 bytes on.
+PIECE = 60
+#: Share of a string's pairs of letters and digits that words have, from which it reads as words.
+READABLE = 0.65
 
 #: Common identifiers of code and settings, which are no secrets.
 IDENTIFIERS = (
@@ -52,6 +59,32 @@ IDENTIFIERS = (
     "abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 2024-01-01T00:00:00Z"
 )
 
+#: Words whose pairs of letters are usual in English, German, French and Spanish.
+USUAL_WORDS = (
+    "the quick information between through although knowledge development government business management available "
+    "experience support application understanding environment international following should would because people "
+    "years which their about every system public school number always another without against example question "
+    "happy little bottle major object subject family memory dollar bridge judge length strength myself below "
+    "Wissenschaft Gesellschaft Entwicklung zwischen Verbindung Geschichte Sicherheit Schluessel Arbeit Zeitung durch "
+    "aujourd beaucoup toujours travailler nouveau developpement gouvernement quelque peuvent premier "
+    "desarrollo conocimiento trabajo siempre ciudad gobierno porque ejemplo mejor seguridad pueblo"
+)
+
+
+def letter_pairs(text: str) -> set[str]:
+    """Neighbouring letters within the words of ``text``, lower-cased."""
+    return {a + b for a, b in zip(text.lower(), text[1:].lower()) if a.isalpha() and b.isalpha()}
+
+
+USUAL_PAIRS = letter_pairs(IDENTIFIERS.partition("0123456789")[0] + USUAL_WORDS)
+
+
+def reads_as_words(candidate: str, around: str) -> bool:
+    """Whether most neighbouring letters and digits are pairs that usual words or those ``around`` have."""
+    low, known = candidate.lower(), USUAL_PAIRS | letter_pairs(around)
+    pairs = [a + b for a, b in zip(low, low[1:]) if a.isalnum() and b.isalnum()]
+    return sum(pair in known for pair in pairs) >= READABLE * len(pairs)
+
 
 def novelty(candidate: str, around: str) -> float:
     """Compressed bytes that ``candidate`` adds after the identifiers and ``around``, by its length."""
@@ -60,8 +93,22 @@ def novelty(candidate: str, around: str) -> float:
     return (len(compress(candidate.encode())) - len(compress(b""))) / len(candidate.encode())
 
 
+def is_novel(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` holds a piece that neither the text around it nor the pieces before it explain."""
+    count = -(-(end - start) // PIECE)
+    ends = [start + (end - start) * k // count for k in range(count + 1)]
+    words_too = count == 1 and DIGIT.search(text, start, end)  # a short string with digits is judged by novelty alone
+    before = text[max(0, start - CONTEXT) : start]
+    after = " " + text[end : end + CONTEXT]
+    for at, to in zip(ends, ends[1:]):
+        piece, pieces_before = text[at:to], text[max(start, at - CONTEXT) : at]
+        if novelty(piece, before + pieces_before + after) >= NOVELTY and (words_too or not reads_as_words(piece, before + after)):
+            return True
+    return False
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
-    """Spans (start, end, kind) in characters, by start and kind. Novel spans leave out what the patterns found."""
+    """Spans (start, end, kind) in characters, by start and kind. What the patterns found (nearly) whole is no novel span too."""
     low = text.lower()
     spans = [(*m.span(), "access") for m in ACCESS.finditer(text)]
     spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
@@ -80,11 +127,13 @@ def _novel_spans(text: str, found: list[tuple[int, int, str]]) -> Iterator[tuple
             end = m.end()
             if end == word.end() + REACH:  # it may go on
                 end = CANDIDATE.match(text, m.start()).end()
+            covered, left = max(covered, m.start()), 0  # left: the candidate's characters outside of pattern spans
             while k < len(found) and found[k][0] < end:
+                left += max(0, found[k][0] - covered)
                 covered = max(covered, found[k][1])
                 k += 1
-            around = text[max(0, m.start() - CONTEXT) : m.start()] + " " + text[end : end + CONTEXT]
-            if covered <= m.start() and novelty(text[m.start() : end], around) >= NOVELTY:
+            left += max(0, end - covered)
+            if left >= ASSIGNED_CHARS and is_novel(text, m.start(), end):
                 yield m.start(), end, "novel"
             judged = at = end
 
