@@ -14,7 +14,6 @@ tells where the window starts.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +25,9 @@ SIMILARITY = 0.8
 #: Shingles of a document from one that is looked up to the next, at most. Of m shingles at most m/9 are
 #: not shared at a similarity of 0.8, which is always fewer than the m/4 that are looked up.
 STRIDE = 4
-#: Fingerprint blocks. Prints that differ in 11 bits or fewer differ in at most 2 bits of one of 4 blocks.
-BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 4, 16, 2
+#: Fingerprint blocks. Prints that differ in 19 bits or fewer differ in at most 4 bits of one of 4 blocks. Copies
+#: that lack a ninth of their words at one end differ in more than 11 bits now and then.
+BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 4, 16, 4
 RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
 
 
@@ -63,10 +63,11 @@ def blocks(fingerprint: Column) -> Column:
 
 def near_prints(prints: DataFrame, items: DataFrame) -> DataFrame:
     """(print, item_id): all pairs of ``prints`` (print) and ``items`` (item_id, print) within ``RADIUS`` bits."""
-    flips = [sum(1 << bit for bit in chosen) for n in range(BLOCK_RADIUS + 1) for chosen in combinations(range(BLOCK_BITS), n)]
+    flips = F.filter(F.sequence(F.lit(0), F.lit((1 << BLOCK_BITS) - 1)), lambda flip: F.bit_count(flip) <= BLOCK_RADIUS)
     of_items = items.select("item_id", F.col("print").alias("item_print"), F.inline(blocks(F.col("print"))))
-    of_items = of_items.withColumn("flip", F.explode(F.lit(flips))).withColumn("bits", F.col("bits").bitwiseXOR(F.col("flip").cast("bigint")))
-    met = prints.select("print", F.inline(blocks(F.col("print")))).join(of_items, ["block", "bits"])
+    of_items = of_items.withColumn("flip", F.explode(flips)).withColumn("bits", F.col("bits").bitwiseXOR(F.col("flip").cast("bigint")))
+    # merged, as the flipped blocks are thousands for each item and too many to broadcast
+    met = prints.select("print", F.inline(blocks(F.col("print")))).join(of_items.hint("merge"), ["block", "bits"])
     close = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
     return met.where(close).select("print", "item_id").distinct()
 

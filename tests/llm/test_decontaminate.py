@@ -53,6 +53,21 @@ def test_exact_and_near_copies_are_found_and_clean_texts_are_not(spark):
     assert sorted(row["doc_id"] for row in left.collect()) == sorted(k for k, _ in docs if k not in leaking)
 
 
+def test_copies_cut_at_either_end_are_found(spark):
+    mixed = random.Random(8)
+    names = ["".join(mixed.choice("abcdefgh") for _ in range(6)) for _ in range(2000)]
+    prose = lambda n: [mixed.choice(names) for _ in range(n)]
+    items, docs = [], []
+    for item_id in range(300):
+        words = prose(mixed.randrange(15, 60))
+        lost = (len(words) - 4) // 9  # shingles, which leaves a similarity of 0.8 or more
+        items.append((item_id, " ".join(words)))
+        docs.append((2 * item_id, " ".join([*prose(9), *words[lost:], *prose(9)])))
+        docs.append((2 * item_id + 1, " ".join([*prose(9), *words[: len(words) - lost], *prose(9)])))
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(row["doc_id"], row["item_id"]) for row in found.collect()} == {(doc_id, doc_id // 2) for doc_id, _ in docs}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text of more than five words")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "some text of more than five words")], "item_id long, text string")
@@ -68,7 +83,7 @@ def test_blocks_find_every_print_within_the_radius(spark):
     prints = []
     for _ in range(300):
         value = mixed.choice(items)
-        for bit in mixed.sample(range(64), mixed.randrange(16)):
+        for bit in mixed.sample(range(64), mixed.randrange(24)):
             value ^= 1 << bit
         prints.append(value)
     found = decontaminate.near_prints(
