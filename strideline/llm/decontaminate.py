@@ -9,6 +9,8 @@ Windows are only laid where they can matter. A window that is similar enough has
 few shingles of its own that any few in a row include a shared one, so looking up
 every fourth shingle of a document finds every place, and its offset in the item
 tells where the window starts.
+
+An item of fewer than five words is looked up whole, as one shingle of its own length.
 """
 
 from __future__ import annotations
@@ -29,11 +31,15 @@ STRIDE = 4
 #: that lack a ninth of their words at one end differ in more than 11 bits now and then.
 BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 4, 16, 4
 RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
+#: A character of a script that is written without spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def words(text: Column) -> Column:
-    """Lower-cased words: runs of letters, marks and digits. A null text has none."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), "")
+    """Lower-cased words: runs of letters, marks and digits, or single characters where a script has no spaces. A null text has none."""
+    low = F.lower(F.coalesce(text, F.lit("")))
+    spaced = F.when(low.rlike(UNSPACED), F.regexp_replace(low, rf"({UNSPACED}\p{{M}}*)", " $1 ")).otherwise(low)
+    return F.array_remove(F.split(spaced, r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
 def shingles(tokens: Column, step: int = 1) -> Column:
@@ -88,17 +94,38 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def find_short(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """What ``find_leaks`` gives for the items (item_id, words) of fewer than five words, or None if there are none."""
+    short = items.where(F.size("words") < SHINGLE_WORDS)
+    lengths = [row[0] for row in short.select(F.size("words")).distinct().collect()]
+    if not lengths:
+        return None
+    split = docs.select(row_key().alias("row_key"), "doc_id", words(F.col("text")).alias("words"))
+
+    def runs(length: int) -> Column:
+        starts = F.when(F.size("words") >= length, F.sequence(F.lit(0), F.size("words") - length)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.struct(i.alias("start"), F.xxhash64(F.slice("words", i + 1, length)).alias("hash")))
+
+    places = split.select("row_key", "doc_id", F.inline(F.concat(*[runs(length) for length in lengths])))
+    met = places.join(short.select("item_id", F.xxhash64("words").alias("hash")), "hash")
+    first = met.groupBy("row_key", "doc_id", "item_id").agg(F.min("start").alias("first_word"))
+    return first.select("row_key", "doc_id", "item_id", F.lit(1.0).alias("similarity"), "first_word")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(row_key, doc_id, item_id, similarity, first_word): the benchmark items that documents hold.
 
     ``docs`` has doc_id and text, ``benchmark`` has item_id and text. Each document and
     item comes once, with its most similar window, the first of equals; first_word
     counts from 0. Case and punctuation don't matter. Items of fewer than five words
-    have no shingle and are never found, nor are null texts. Repeated rows give one
-    result; a repeated item_id stands for each of its texts.
+    are found where a document has exactly these words in a row; null texts and those
+    without a word are never found. Repeated rows give one result; a repeated item_id
+    stands for each of its texts.
     """
-    items = benchmark.select("item_id", words(F.col("text")).alias("words")).distinct()
-    items = items.withColumn("shingles", shingles(F.col("words"))).where(F.size("shingles") > 0)
+    all_items = benchmark.select("item_id", words(F.col("text")).alias("words")).where(F.size("words") > 0).distinct()
+    all_items = stored(all_items, "benchmark-words")
+    short = find_short(docs, all_items)
+    items = all_items.withColumn("shingles", shingles(F.col("words"))).where(F.size("shingles") > 0)
     items = stored(items.withColumn("item", F.xxhash64("item_id", "words")), "benchmark-items")
     fewest = items.agg(F.min(F.size("shingles"))).first()[0] or STRIDE
     stride = min(STRIDE, fewest)
@@ -122,7 +149,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     compared = cut.join(pairs, "window").join(items.select("item", "item_id", "shingles"), "item")
     compared = compared.withColumn("similarity", similarity(shingles(F.col("words")), F.col("shingles")))
     best = F.max_by(F.struct("similarity", F.col("start").alias("first_word")), F.struct("similarity", -F.col("start"))).alias("best")
-    found = compared.where(F.col("similarity") >= SIMILARITY).groupBy("row_key", "doc_id", "item_id").agg(best)
+    found = compared.where(F.col("similarity") >= SIMILARITY)
+    if short is not None:  # a repeated item_id can have short and long texts
+        found = found.select("row_key", "doc_id", "item_id", "similarity", F.col("start")).union(short)
+    found = found.groupBy("row_key", "doc_id", "item_id").agg(best)
     return found.select("row_key", "doc_id", "item_id", "best.similarity", "best.first_word")
 
 

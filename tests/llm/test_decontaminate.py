@@ -12,7 +12,8 @@ def tokens(text):
 
 
 def plain_similarity(left, right):
-    a, b = (Counter(tuple(words[k : k + 5]) for k in range(len(words) - 4)) for words in (left, right))
+    size = min(5, len(right)) or 1
+    a, b = (Counter(tuple(words[k : k + size]) for k in range(len(words) - size + 1)) for words in (left, right))
     return (a & b).total() / ((a | b).total() or 1)
 
 
@@ -68,6 +69,13 @@ def test_copies_cut_at_either_end_are_found(spark):
     assert {(row["doc_id"], row["item_id"]) for row in found.collect()} == {(doc_id, doc_id // 2) for doc_id, _ in docs}
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = [(1, "Kyoto, Japan"), (2, "日本の首都は東京です。"), (3, "水"), (4, "one two three four"), (5, "!")]
+    docs = [(1, "He left kyoto japan early"), (2, "質問：日本の首都は東京です、はい"), (3, "japan kyoto one two three"), (4, "飲む水だ"), (5, "One two, three four"), (6, "!")]
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {tuple(row)[1:] for row in found.collect()} == {(1, 1, 1.0, 2), (2, 2, 1.0, 2), (4, 3, 1.0, 2), (5, 4, 1.0, 0)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text of more than five words")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "some text of more than five words")], "item_id long, text string")
