@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strideline.llm.store import stored
+from strideline.llm.store import NumberedRows, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -158,5 +158,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    leaks = stored(find_leaks(docs, benchmark).select(F.col("row_key").alias("__leaking")).distinct(), "leaking-documents")
-    return docs.join(leaks, row_key() == F.col("__leaking"), "left_anti")
+    numbered = NumberedRows(docs.withColumn("__key", row_key()), "keyed-documents")
+    leaks = find_leaks(numbered.rows.select("doc_id", "text"), benchmark)
+    leaks = stored(leaks.select(F.col("row_key").alias("__key"), F.lit(False).alias("keep")).distinct(), "leaking-documents")
+    flags = numbered.rows.select("__key", "__row").join(leaks, "__key", "left")
+    return numbered.keep(flags.select("__row", F.coalesce("keep", F.lit(True)).alias("keep"))).select(*docs.columns)

@@ -138,3 +138,17 @@ def predictor(model: LanguageModel, df: DataFrame):
             yield pd.DataFrame({"lang": languages, "score": sure})
 
     return predict
+
+
+def label_languages(docs: DataFrame) -> DataFrame:
+    """``docs`` (text, lang) without the texts that have no letter, and with the predicted language where ``lang`` is null.
+
+    The model learns from the rows that have a language. Without any, none can be
+    predicted: such rows stay as they are.
+    """
+    # not to be repeated where its result is filtered and where it is used
+    predict = predictor(train(docs), docs).asNondeterministic()
+    found = docs.withColumn("__found", predict("text")["lang"])
+    known = F.nullif("__found", F.lit(UNDETERMINED))
+    kept = found.where(known.isNotNull() | F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    return kept.withColumn("lang", F.coalesce("lang", known)).select(*docs.columns)

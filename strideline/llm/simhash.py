@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strideline.llm.components import connected_components
-from strideline.llm.store import stored
+from strideline.llm.store import NumberedRows, stored
 
 BLOCKS = 8
 BLOCK_BITS = 64 // BLOCKS
@@ -145,10 +145,9 @@ def near_duplicate_components(docs: DataFrame, words: int = 3, radius: int = 2)
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3, radius: int = 2) -> DataFrame:
     """One row of each component of ``docs``: that with the smallest doc_id, null ids last; of repeated ids, the first met."""
-    names = docs.columns
-    rows = docs.withColumns({"__print": fingerprints(F.col("text"), words), "__row": F.monotonically_increasing_id()})
-    rows = stored(rows, "printed-documents")  # fixes the row numbers
+    printed = NumberedRows(docs.withColumn("__print", fingerprints(F.col("text"), words)), "printed-documents")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.col("__row").alias("row"))
-    prints = rows.select("doc_id", "__row", F.col("__print").alias("print"))
+    prints = printed.rows.select("doc_id", "__row", F.col("__print").alias("print"))
     kept = stored(group_near_duplicates(prints, radius, order).select(F.col("first.row").alias("__row")).distinct(), "kept-rows")
-    return rows.join(kept, "__row", "left_semi").select(*names)
+    flags = kept.withColumn("keep", F.lit(True)).unionByName(prints.select("__row", F.lit(False).alias("keep")))
+    return printed.keep(flags.groupBy("__row").agg(F.max("keep").alias("keep"))).select(*docs.columns)
