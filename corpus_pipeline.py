@@ -18,10 +18,9 @@ from strideline.llm.store import stored
 REMEMBERED_PIECES = 200_000
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose language can't be told: those without a letter, and null texts."""
-    predict = language_id.predictor(language_id.train(docs), docs)
-    return docs.where(predict("text")["lang"] != language_id.UNDETERMINED)
+def label_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drops documents without a letter, and fills in the language of those that lack it."""
+    return language_id.label_languages(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +49,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", label_languages),
     ("near_duplicates", drop_near_duplicates),
     ("benchmark_leaks", drop_benchmark_leaks),
     ("secrets", redact_secrets),
