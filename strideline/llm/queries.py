@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strideline.llm import byte_bpe, decontaminate, language_id, secret_scan, shards, simhash, surrogates, token_counts, top_k, url_filter
+from strideline.llm import byte_bpe, decontaminate, language_id, periodic_runs, prefix_trie, quality, secret_scan, shards, simhash, surrogates, token_counts, top_k, url_filter
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -114,3 +114,41 @@ def without_personal_data(spark: SparkSession, base: str) -> DataFrame:
     """Each document with surrogates for its personal data, and how many mentions were replaced."""
     docs = _table(spark, base, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, SURROGATE_SECRET)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the most repetitive one, and digests of all runs and of the text without repeats.
+
+    ``docs`` has doc_id and text.
+    """
+    found = docs.select("doc_id", periodic_runs.periodic_runs("text").alias("found")).select("doc_id", "found.*")
+    # runs come by start and period, and the first of equals stays
+    more = lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+    found = found.withColumn("best", F.reduce("runs", F.get("runs", F.lit(0)), more))
+    line = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(line, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def prefix_report(conversations: DataFrame, width: int = prefix_trie.TABLE_WIDTH) -> DataFrame:
+    """The nodes of the trie of ``conversations`` (conv_id, turns), each with a digest of the conversations that end there."""
+    nodes, ends = prefix_trie.prefix_trie(conversations, width)
+    together = prefix_trie.digest_of_ends(ends.where("NOT alone")).withColumnRenamed("ends", "together")
+    own = F.when((F.col("n_convs") == 1) & (F.col("n_children") == 0), F.col("conv_id").cast("string")).otherwise("")
+    digest = F.coalesce("together", F.sha2(own.cast("binary"), 256))
+    return nodes.join(together, "node", "left").withColumn("ends_sha256", digest).drop("node", "together")
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, and whether it is worth keeping."""
+    found = quality.judge(_table(spark, base, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return found.select("doc_id", *counts, "base_failed", "kept", "good_probability")
