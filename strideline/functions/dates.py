@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,3 +62,19 @@ def parse_iso_date(text: Column) -> Column:
     """A 'yyyy-MM-dd' text as DATE, NULL when it is not a valid date in that form."""
     strict = text.rlike(r"^\d{4}-\d{2}-\d{2}$")
     return F.when(strict, F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def to_datetime(text: str) -> datetime:
+    """An ISO 8601 instant such as 2025-07-01T00:00:00Z; UTC where no offset is given."""
+    found = datetime.fromisoformat(text.replace("Z", "+00:00"))
+    return found if found.tzinfo else found.replace(tzinfo=timezone.utc)
+
+
+def instant(value: Column | str | datetime) -> Column:
+    """A timestamp column for an instant, whatever the session's time zone."""
+    if isinstance(value, str):
+        value = to_datetime(value)
+    if isinstance(value, datetime):
+        value = value if value.tzinfo else value.replace(tzinfo=timezone.utc)
+        return F.timestamp_micros(F.lit(round(value.timestamp() * 1_000_000)))
+    return value

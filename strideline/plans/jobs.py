@@ -9,17 +9,19 @@ back (which also cuts the lineage for anything downstream).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strideline import config
 from strideline.functions.columns import finite_or_null, safe_div, slug_column_form
-from strideline.functions.dates import month_dates, month_start, parse_iso_date, utc_date, week_start
+from strideline.functions.dates import month_dates, month_start, parse_iso_date, to_datetime, utc_date, week_start
 from strideline.operators import daily as daily_ops
-from strideline.operators import groups, ingest, scores
+from strideline.operators import drift, groups, ingest, scores
 from strideline.operators import windows as win
 from strideline.operators.daily import DAILY_KEYS
+from strideline.plans import publish, refresh
 from strideline.plans.warehouse import Warehouse
 from strideline.sources import history
 from strideline.sources.schemas import DAILY_STATS
@@ -767,22 +769,53 @@ def replace_tail(spark: SparkSession, base: str, as_of: str = "2025-07-01T00:00:
     per-team cutoffs are recorded first, then every stored date partition from
     the earliest cutoff onward is replaced.
     """
-    from datetime import datetime, timedelta
-
-    from strideline.plans import refresh
-
-    t0 = datetime.fromisoformat(as_of.replace("Z", "+00:00"))
+    first = to_datetime(as_of)
     raw = Warehouse(spark, base).raw_sessions
     root = new_path(spark, "daily_store")
-    refresh.refresh_store(spark, root, raw, t0)
-    refresh.refresh_store(spark, root, raw, t0 + timedelta(days=1))
+    refresh.refresh_store(spark, root, raw, first)
+    refresh.refresh_store(spark, root, raw, first + timedelta(days=1))
     return refresh.read_store(spark, root)
 
 
+def refresh_store(
+    spark: SparkSession, base: str, stored: str = "2025-09-01T00:00:00Z", run: str = "2025-10-01T00:00:00Z", root: str | None = None
+) -> DataFrame:
+    """Refresh the daily table stored as of ``stored`` at the instant ``run``, and report what changed per team day.
+
+    ``root`` keeps the table, the cutoffs and the run log. Called again with the same
+    root, a run that was stopped goes on, and one that ended only gives its report. A
+    new folder is taken by default.
+    """
+    root = root or new_path(spark, "daily_store")
+    raw = Warehouse(spark, base).raw_sessions
+    for at in (stored, run):
+        refresh.refresh_store(spark, root, raw, to_datetime(at))
+    return refresh.run_changes(spark, root, to_datetime(run))
+
+
+def refresh_all_tables(
+    spark: SparkSession, base: str, stored: str = "2025-09-01T00:00:00Z", run: str = "2025-10-01T00:00:00Z", target: str | None = None
+) -> DataFrame:
+    """Refresh all six published tables, as they were at ``stored``, at the instant ``run``.
+
+    They lie under ``target``, in folders named for the tables; earlier copies are
+    replaced, and a stopped run goes on when it is called again. A new folder is taken
+    by default. Returns each table's rows and mean acute:chronic ratio per team day.
+    """
+    target = target or new_path(spark, "published")
+    for at in (stored, run):
+        publish.refresh_tables(spark, base, target, to_datetime(at))
+    return publish.day_report(spark, target)
+
+
+def refresh_drift(spark: SparkSession, base: str, overlap: int = config.OVERLAP_DAYS) -> DataFrame:
+    """Team days on which the table that daily refreshes leave behind differs from a full rebuild."""
+    stored = refresh_replay(spark, base, overlap).drop("athlete_name")
+    return drift.team_day_drift(stored, Warehouse(spark, base, names=False).daily)
+
+
 def refresh_replay(spark: SparkSession, base: str, overlap: int = config.OVERLAP_DAYS) -> DataFrame:
     """The daily table a refresh at 12:00 UTC every day over the whole fetch history ends with."""
-    from strideline.plans import refresh
-
     replayed = refresh.replayed_daily(Warehouse(spark, base).raw_sessions, overlap)
     return _publish(replayed, "daily_replayed")
 

@@ -12,11 +12,14 @@ them, and only those are read and shuffled.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strideline import config
+from strideline.functions.dates import instant
 from strideline.operators import daily as daily_ops
 from strideline.operators import ingest
 from strideline.sources import tables
@@ -30,27 +33,33 @@ class Warehouse:
         after: str = config.BACKFILL_START,
         metrics: Sequence[str] | None = None,
         names: bool | None = None,
+        landed_before: datetime | None = None,
     ):
         """``metrics``: the metrics that the layers carry, all by default. ``names``: whether they carry
-        athlete names, by default only with all metrics."""
+        athlete names, by default only with all metrics. ``landed_before``: leaves out what arrived at that
+        instant or later; teams always count whole."""
         self.spark = spark
         self.base = base
         self.after = after
         self.metrics = config.ALL_METRICS if metrics is None else list(dict.fromkeys(metrics))
         self.names = metrics is None if names is None else names
+        self.landed_before = landed_before
+
+    def _landed(self, table: DataFrame, time: str) -> DataFrame:
+        return table if self.landed_before is None else table.where(F.col(time) < instant(self.landed_before))
 
     # landed tables
     @cached_property
     def raw_sessions(self) -> DataFrame:
-        return tables.session_stats(self.spark, self.base)
+        return self._landed(tables.session_stats(self.spark, self.base), "fetched_at")
 
     @cached_property
     def raw_activities(self) -> DataFrame:
-        return tables.activities(self.spark, self.base)
+        return self._landed(tables.activities(self.spark, self.base), "pulled_at")
 
     @cached_property
     def raw_payloads(self) -> DataFrame:
-        return tables.roster_payloads(self.spark, self.base)
+        return self._landed(tables.roster_payloads(self.spark, self.base), "fetched_at")
 
     @cached_property
     def teams(self) -> DataFrame:

@@ -30,11 +30,18 @@ def loads(df):
     return {row["date_id"].day: row["total_player_load"] for row in df.collect()}
 
 
-def test_a_stopped_refresh_run_again_gives_the_unbroken_result(spark, tmp_path, monkeypatch):
-    january = lambda day, hour=8: dt.datetime(2025, 1, day, hour, tzinfo=UTC)
+def january(day, hour=8):
+    return dt.datetime(2025, 1, day, hour, tzinfo=UTC)
+
+
+def january_rows(spark):
+    """A session a day, one of them corrected after a first run on the 11th."""
     rows = [(f"s{day}", f"2025-01-{day:02}", 10.0, january(day, 20)) for day in range(1, 25)]
-    rows.append(("s7", "2025-01-07", 99.0, january(11)))  # corrected after the first run
-    raw = landed(spark, rows)
+    return landed(spark, [*rows, ("s7", "2025-01-07", 99.0, january(11))]), january
+
+
+def test_a_stopped_refresh_run_again_gives_the_unbroken_result(spark, tmp_path, monkeypatch):
+    raw, _ = january_rows(spark)
     roots = [str(tmp_path / name) for name in ("whole", "stopped")]
     for root in roots:
         assert refresh.refresh_store(spark, root, raw, january(11, 0))
@@ -57,7 +64,6 @@ def test_a_stopped_refresh_run_again_gives_the_unbroken_result(spark, tmp_path,
 
 
 def test_a_date_corrected_before_any_run_freezes_nothing(spark):
-    january = lambda day, hour=8: dt.datetime(2025, 1, day, hour, tzinfo=UTC)
     rows = [
         ("s1", "2025-01-01", 10.0, january(1)), ("s2", "2025-01-20", 5.0, january(2)), ("s2", "2025-01-02", 5.0, january(2, 10)),
         ("s1", "2025-01-01", 99.0, january(4)), ("s3", "2025-01-05", 1.0, january(5)),
