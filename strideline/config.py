@@ -116,6 +116,81 @@ METRIC_GROUPS = {
 # Report views: a named metric list, as served to coaches.
 METRIC_VIEWS = dict(METRIC_GROUPS)
 
+# Metrics that the dashboard's pages show.
+_PRACTICES = (
+    "total_player_load",
+    "average_distance_session",
+    "max_vel",
+    "percentage_max_velocity",
+    "max_effort_acceleration",
+    "explosive_efforts",
+    "player_load_per_minute",
+    "high_speed_running_avg",
+    "gen2_acceleration_band7plus_average_effort_count",
+    "gen2_acceleration_band2plus_average_effort_count",
+    "accel_load_density_index",
+)
+TEAM_PAGE = {
+    "latest": (
+        "average_duration_session",
+        "total_player_load",
+        "average_distance_session",
+        "max_vel",
+        "hsd_yds_70pct_lt",
+        "player_load_per_minute",
+        "accel_load_density_index",
+    ),
+    "averages": (
+        "average_duration_session",
+        "total_player_load",
+        "average_distance_session",
+        "high_speed_running_avg",
+        "velocity2_band8_total_distance",
+        "player_load_per_minute",
+    ),
+    "practices": _PRACTICES,
+    "ratios": tuple("explosive_efforts_per_minute" if m == "max_effort_acceleration" else m for m in _PRACTICES),
+}
+ATHLETE_PAGE = (
+    "total_player_load",
+    "average_distance_session",
+    "velocity2_band8_total_distance",
+    "high_speed_running_avg",
+    "acceleration_load_average",
+    "gen2_acceleration_band7plus_average_effort_count",
+    "gen2_acceleration_band2plus_average_effort_count",
+)
+POSITION_PAGE = (
+    "average_duration_session",
+    "total_player_load",
+    "average_distance_session",
+    "total_distance_y_5mph_lt",
+    "max_vel",
+    "percentage_max_velocity",
+    "velocity2_band8_total_distance",
+    "high_speed_running_avg",
+    "max_effort_acceleration",
+    "max_effort_deceleration",
+    "gen2_acceleration_band7plus_average_effort_count",
+    "gen2_acceleration_band2plus_average_effort_count",
+    "player_load_per_minute",
+    "accel_load_density_index",
+    "explosive_efforts_per_minute",
+)
+_SPREAD = (
+    "total_player_load",
+    "average_distance_session",
+    "max_vel",
+    "high_speed_running_avg",
+    "player_load_per_minute",
+    "gen2_acceleration_band7plus_average_effort_count",
+    "gen2_acceleration_band2plus_average_effort_count",
+)
+SPREAD = {
+    "team": (*_SPREAD, "percentage_max_velocity", "explosive_efforts", "accel_load_density_index", "explosive_efforts_per_minute"),
+    "position": (*_SPREAD, "velocity2_band8_total_distance"),
+}
+
 # Window horizons in calendar days.
 SPANS = (7, 14, 21, 28)
 TAGGED_SPANS = (14, 21, 28)

@@ -203,6 +203,11 @@ def shape_roster(records: DataFrame) -> DataFrame:
     )
 
 
+def used_fetches(usable: DataFrame) -> DataFrame:
+    """The usable fetch of each activity that its roster comes from: latest fetched_at, then largest fetch_id."""
+    return _latest(usable, ["activity_id"], F.struct(F.col("fetched_at"), F.col("fetch_id")))
+
+
 def ingest_rosters(payloads: DataFrame, names: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Roster payloads into one row per (activity_id, athlete_id).
 
@@ -214,8 +219,7 @@ def ingest_rosters(payloads: DataFrame, names: bool = True) -> tuple[DataFrame,
     fetches = parse_roster_fetches(payloads)
     bad_fetches = fetches.where(F.col("reason").isNotNull()).drop("records")
     usable = fetches.where(F.col("reason").isNull()).drop("reason", "body")
-    chosen = _latest(usable, ["activity_id"], F.struct(F.col("fetched_at"), F.col("fetch_id")))
-    records = roster_records(chosen)
+    records = roster_records(used_fetches(usable))
     bad_records = records.where(F.col("reason").isNotNull()).select(
         "fetch_id", "activity_id", "team_id", "seq", F.to_json("rec").alias("record"), "reason"
     )
