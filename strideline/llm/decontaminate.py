@@ -7,8 +7,10 @@ five words, each weighted by how often it occurs.
 
 Windows are only laid where they can matter. A window that is similar enough has so
 few shingles of its own that any few in a row include a shared one, so looking up
-every fourth shingle of a document finds every place, and its offset in the item
-tells where the window starts.
+every fourth shingle of a document finds every item that it may hold. Of these items
+all shingles are looked up. A most similar window can be moved until it starts with a
+shared shingle, or ends with the document, and at least four fifths of the item's
+shingles lie in it, in whatever order; all such windows are compared.
 
 An item of fewer than five words is looked up whole, as one shingle of its own length.
 """
@@ -68,14 +70,38 @@ def blocks(fingerprint: Column) -> Column:
 
 
 def near_prints(prints: DataFrame, items: DataFrame) -> DataFrame:
-    """(print, item_id): all pairs of ``prints`` (print) and ``items`` (item_id, print) within ``RADIUS`` bits."""
+    """(print, item): the pairs of ``prints`` (print, item) that are within ``RADIUS`` bits of the item's own print in ``items`` (item, print)."""
     flips = F.filter(F.sequence(F.lit(0), F.lit((1 << BLOCK_BITS) - 1)), lambda flip: F.bit_count(flip) <= BLOCK_RADIUS)
-    of_items = items.select("item_id", F.col("print").alias("item_print"), F.inline(blocks(F.col("print"))))
+    of_items = items.select("item", F.col("print").alias("item_print"), F.inline(blocks(F.col("print"))))
     of_items = of_items.withColumn("flip", F.explode(flips)).withColumn("bits", F.col("bits").bitwiseXOR(F.col("flip").cast("bigint")))
     # merged, as the flipped blocks are thousands for each item and too many to broadcast
-    met = prints.select("print", F.inline(blocks(F.col("print")))).join(of_items.hint("merge"), ["block", "bits"])
+    met = prints.select("print", "item", F.inline(blocks(F.col("print")))).join(of_items.hint("merge"), ["item", "block", "bits"])
     close = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
-    return met.where(close).select("print", "item_id").distinct()
+    return met.where(close).select("print", "item").distinct()
+
+
+def lay_windows(docs: DataFrame, items: DataFrame, stride: int) -> DataFrame:
+    """(row_key, item, start, length): the item-sized windows of ``docs`` with four fifths of the item's shingles.
+
+    ``items`` has (item, words, shingles).
+    """
+    of_items = stored(items.select("item", F.size("words").alias("length"), F.size("shingles").alias("most"), F.explode(F.array_distinct("shingles")).alias("hash")), "benchmark-shingles")
+    split = docs.select(row_key().alias("row_key"), words(F.col("text")).alias("words"))
+    some = split.select("row_key", F.explode(shingles(F.col("words"), stride)).alias("hash"))
+    held = stored(some.join(of_items.select("item", "hash"), "hash").select("row_key", "item").distinct(), "items-of-documents")
+
+    texts = docs.select(row_key().alias("row_key"), "text").join(held.select("row_key").distinct(), "row_key").dropDuplicates(["row_key"])
+    texts = texts.select("row_key", words(F.col("text")).alias("words"))
+    every = texts.select("row_key", F.size("words").alias("size"), F.posexplode(shingles(F.col("words"))).alias("at", "hash"))
+    shared = every.join(of_items, "hash").join(held, ["row_key", "item"], "left_semi")
+    last = F.greatest(F.lit(0), F.col("size") - F.col("length"))  # where the document's last window starts
+    pairs = shared.groupBy("row_key", "item", "length", "most", last.alias("last")).agg(F.sort_array(F.collect_list("at")).alias("at"))
+    # so many shared shingles lie in a window if the one that completes them does
+    enough = F.ceil(F.col("most") * SIMILARITY).cast("int")
+    pairs = pairs.where(F.size("at") >= enough).withColumn("enough", enough)
+    starts = F.filter("at", lambda start, k: (start <= F.col("last")) & (F.get("at", k + F.col("enough") - 1) < start + F.col("most")))
+    at_end = F.filter(F.array("last"), lambda start: F.get("at", F.size("at") - F.col("enough")) >= start)
+    return pairs.select("row_key", "item", F.explode(F.array_union(starts, at_end)).alias("start"), "length")
 
 
 def similarity(left: Column, right: Column) -> Column:
@@ -130,23 +156,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     fewest = items.agg(F.min(F.size("shingles"))).first()[0] or STRIDE
     stride = min(STRIDE, fewest)
 
-    places = items.select(F.size("words").alias("length"), F.posexplode("shingles").alias("offset", "hash")).distinct()
+    windows = stored(lay_windows(docs, items, stride), "windows")
     tokens = words(F.col("text"))
-    looked_up = docs.select(row_key().alias("row_key"), tokens.alias("words"))
-    looked_up = looked_up.select("row_key", F.size("words").alias("size"), F.posexplode(shingles(F.col("words"), stride)).alias("nth", "hash"))
-    start = F.greatest(F.lit(0), F.least(F.col("nth") * stride - F.col("offset"), F.col("size") - F.col("length")))
-    windows = looked_up.join(stored(places, "benchmark-shingles"), "hash").select("row_key", start.alias("start"), "length")
-    windows = stored(windows.distinct(), "windows")
-
-    cut = docs.select(row_key().alias("row_key"), "doc_id", "text").join(windows, "row_key").distinct()
-    cut = cut.select("row_key", "doc_id", "start", F.slice(tokens, F.col("start") + 1, F.col("length")).alias("words"))
+    starts = windows.groupBy("row_key").agg(F.collect_set(F.struct("start", "length", "item")).alias("windows"))
+    cut = docs.select(row_key().alias("row_key"), "doc_id", "text").join(starts, "row_key").dropDuplicates(["row_key"])
+    cut = cut.select("row_key", "doc_id", tokens.alias("tokens"), F.explode("windows").alias("at")).select("row_key", "doc_id", "tokens", "at.*")
+    cut = cut.select("row_key", "doc_id", "item", "start", F.slice("tokens", F.col("start") + 1, F.col("length")).alias("words"))
     cut = stored(cut.withColumn("window", F.xxhash64("words")), "window-words")
     prints = stored(with_fingerprints(cut.dropDuplicates(["window"]), "window", "words"), "window-prints")
-    of_items = with_fingerprints(items, "item", "words").join(items.select("item", "item_id"), "item")
-    near = near_prints(prints.select("print").distinct(), of_items.select(F.col("item").alias("item_id"), "print"))
+    asked = cut.select("window", "item").distinct().join(prints, "window")
+    near = near_prints(asked.select("print", "item").distinct(), with_fingerprints(items, "item", "words"))
 
-    pairs = prints.join(near, "print").select("window", F.col("item_id").alias("item"))
-    compared = cut.join(pairs, "window").join(items.select("item", "item_id", "shingles"), "item")
+    pairs = asked.join(near, ["print", "item"]).select("window", "item")
+    compared = cut.join(pairs, ["window", "item"]).join(items.select("item", "item_id", "shingles"), "item")
     compared = compared.withColumn("similarity", similarity(shingles(F.col("words")), F.col("shingles")))
     best = F.max_by(F.struct("similarity", F.col("start").alias("first_word")), F.struct("similarity", -F.col("start"))).alias("best")
     found = compared.where(F.col("similarity") >= SIMILARITY)

@@ -107,7 +107,7 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all others."""
     vectors = top_k.to_integers(_table(spark, base, "embeddings"), "vec_id", "embedding")
-    return top_k.search(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+    return top_k.search(vectors, F.col("vec_id") % 50 == 0, k=5)
 
 
 def without_personal_data(spark: SparkSession, base: str) -> DataFrame:

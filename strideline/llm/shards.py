@@ -58,10 +58,12 @@ def interleave(rows: DataFrame, source_col: str, key_cols: list[str], shards: in
     mixed = F.xxhash64(F.lit(seed), *keys)
     shuffled = F.shiftrightunsigned(mixed, 11) / float(1 << 53)
     in_source = ranked(rows, F.col(source_col), shuffled, keys, buckets)
-    fraction = ((F.col("__place") + 0.5) / F.col("__group_rows")).alias("__fraction")
+    # each source starts at a place of its own, or all small ones would meet in the middle
+    first = F.shiftrightunsigned(F.xxhash64(F.lit(seed + 1), source_col), 11) / float(1 << 53)
+    fraction = ((F.col("__place") + first) / F.col("__group_rows")).alias("__fraction")
     in_source = stored(in_source.select(*names, fraction), "ranked-rows")
     tie = [F.xxhash64(F.lit(seed), source_col), F.col(source_col), *keys]
     overall = ranked(in_source, F.lit(0), F.col("__fraction"), tie, buckets)
     shard = F.expr(f"__place * {shards} div {max(1, total)}")
-    first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
-    return overall.withColumn("shard", shard.cast("int")).withColumn("slot", F.col("__place") - first).select(*names, "shard", "slot")
+    before = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
+    return overall.withColumn("shard", shard.cast("int")).withColumn("slot", F.col("__place") - before).select(*names, "shard", "slot")

@@ -20,7 +20,9 @@ from strideline.llm.store import stored
 WOMEN = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "госпожа")
 MEN = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "господин")
 
-EMAIL = r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+# Repeats are possessive (++): a long run of letters is then read once and without recursion.
+#: An address starts where its run of characters does, or after the mention before it.
+EMAIL = r"(?:\G|(?<![\p{L}\p{N}._%+-]))[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
 ADDRESS = r"(?<![\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{2,4}[ .-]\d{2,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)|(?<![\p{N}.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])"
 #: The groups in which card numbers are written: 16, 15 or 14 digits, the 19 of some issuers, or unbroken.
@@ -30,8 +32,8 @@ CARD_GROUPS = (
 #: Other groupings count too, unless a number only stands before a card's.
 CARD = rf"(?<![\p{{L}}\p{{N}}_.-])(?:{CARD_GROUPS}|(?!\d+[ -]{CARD_GROUPS})\d(?:[ -]?\d){{12,18}}(?![\p{{L}}\p{{N}}_-]))"
 #: Hyphens and apostrophes belong to a name, a possessive s doesn't.
-NAME = r"\p{Lu}(?:\p{L}|['’-](?=\p{L})(?![sS](?!\p{L})))+"
-CAPITALS = r"\p{Lu}(?:\p{Lu}|['’-](?=\p{Lu})(?!S(?!\p{L})))+(?!\p{L})"
+NAME = r"\p{Lu}(?:\p{L}|['’-](?=\p{L})(?![sS](?!\p{L})))++"
+CAPITALS = r"\p{Lu}(?:\p{Lu}|['’-](?=\p{Lu})(?!S(?!\p{L})))++(?!\p{L})"
 TITLES, TITLES_IN_CAPITALS = "|".join(WOMEN + MEN), "|".join(sorted({title.upper() for title in WOMEN + MEN}))
 TITLE = rf"^(?:{TITLES}|{TITLES_IN_CAPITALS})\.? "
 PERSON = rf"(?<!\p{{L}})(?:(?:{TITLES})\.? {NAME}(?: {NAME})?|(?:{TITLES_IN_CAPITALS})\.? {CAPITALS}(?: {CAPITALS})?)"

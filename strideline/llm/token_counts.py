@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from strideline.llm.byte_bpe import SPLIT_PATTERN
 
-CHUNK_CHARS = 1 << 17
+CHUNK_CHARS = 1 << 15
 OVERLAP_CHARS = 1 << 10
 #: Characters encoded in one call; bounds the memory that the encodings take.
 BATCH_CHARS = 1 << 20

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strideline.llm.store import stored
+
 #: Vectors in a block, on average; two blocks and their scores are what a task holds.
 CANDIDATE_BLOCK = 8192
 QUERY_BLOCK = 4096
@@ -29,13 +31,13 @@ def to_integers(df: DataFrame, id_col: str, vector_col: str, scale: int = 256) -
 
 
 def best_of_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` best candidates of one block for each query, all that tie with the last included."""
+    """The ``k`` best candidates of one block for each query; of equal scores the smaller ids."""
     found = []
     for size, group in queries.groupby(queries["terms"].str.len()):  # vectors of other lengths don't compare
         rows = candidates[candidates["terms"].str.len() == size]
         if rows.empty:
             continue
-        ids = rows["vec_id"].to_numpy()
+        ids, places = rows["vec_id"].to_numpy(), rows["row"].to_numpy()
         postings = np.stack(rows["terms"].to_numpy()).T.copy() if size else np.zeros((0, len(ids)), np.int64)
         for start in range(0, len(group), SCORED):
             asked = group.iloc[start : start + SCORED]
@@ -45,7 +47,7 @@ def best_of_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd
                 for query in np.flatnonzero(weights[:, term]):
                     scores[query] += weights[query, term] * posting
             for row, own, number in zip(scores, asked["vec_id"], asked["query"], strict=True):
-                others = np.flatnonzero(ids != own)
+                others = np.flatnonzero(places != number)
                 if len(others) > k:
                     row_scores = row[others]
                     least = np.partition(row_scores, len(others) - k)[len(others) - k]
@@ -56,24 +58,23 @@ def best_of_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd
     return pd.concat(found) if found else pd.DataFrame({"query": [], "query_id": [], "vec_id": [], "score": []})
 
 
-def search(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """(query_id, rank, vec_id, score): the ``k`` candidates with the highest inner product for each query.
+def search(vectors: DataFrame, asked: Column, k: int) -> DataFrame:
+    """(query_id, rank, vec_id, score): for each row that ``asked`` holds for, the ``k`` others with the highest inner product.
 
-    Both tables have (vec_id, terms); rows with a null id take no part. Ties go to
-    the smaller vec_id. A query's own id is never its candidate. If an id is
-    repeated, each of its rows is a query and a candidate of its own. Scores must
-    fit a long.
+    ``vectors`` has (vec_id, terms); rows with a null id take no part. Ties go to the
+    smaller vec_id. A row is never its own candidate; another row with the same id is.
+    Scores must fit a long.
     """
-    queries, candidates = queries.where("vec_id IS NOT NULL"), candidates.where("vec_id IS NOT NULL")
+    vectors = stored(vectors.where("vec_id IS NOT NULL").withColumn("row", F.monotonically_increasing_id()), "numbered-vectors")
+    queries = vectors.where(asked).withColumnRenamed("row", "query")
     of_queries = max(1, -(-queries.count() // QUERY_BLOCK))
-    of_candidates = max(1, -(-candidates.count() // CANDIDATE_BLOCK))
-    number = F.monotonically_increasing_id()
-    asked = queries.withColumn("query", number).withColumns({
-        "query_block": F.pmod("query", F.lit(of_queries)).cast("int"),
+    of_candidates = max(1, -(-vectors.count() // CANDIDATE_BLOCK))
+    asked = queries.withColumns({
+        "query_block": F.pmod(F.xxhash64("query"), F.lit(of_queries)).cast("int"),
         "block": F.explode(F.sequence(F.lit(0), F.lit(of_candidates - 1))),
     })
-    offered = candidates.withColumns({
-        "block": F.pmod(number, F.lit(of_candidates)).cast("int"),
+    offered = vectors.withColumns({
+        "block": F.pmod(F.xxhash64("row"), F.lit(of_candidates)).cast("int"),
         "query_block": F.explode(F.sequence(F.lit(0), F.lit(of_queries - 1))),
     })
     keys = ["query_block", "block"]

@@ -33,17 +33,18 @@ def path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def rule_keys(host: Column, path: Column, rule_paths: list[str]) -> Column:
+def rule_keys(host: Column, path: Column, rules: list[str]) -> Column:
     """Every key under which a rule for this url could be listed: its host or a domain above, and a start of its path.
 
-    Only starts as long as some rule's path are made.
+    Only domains with as many labels, and starts as long, as some rule has are made. They come by falling length of the domain.
     """
+    hosts, paths = zip(*[rule.split("/", 1) if "/" in rule else (rule, None) for rule in rules or [""]], strict=True)
     labels = F.split(host, r"\.", -1)
-    domains = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
-    )
-    starts = [F.substring(path, 1, n) for n in sorted({len(p) for p in rule_paths})]
-    return F.array_distinct(F.flatten(F.transform(domains, lambda d: F.array(*[F.concat(d, s) for s in starts]))))
+    domains = [
+        F.when(F.size(labels) >= n, F.array_join(F.slice(labels, -n, n), ".")) for n in sorted({h.count(".") + 1 for h in hosts}, reverse=True)
+    ]
+    starts = [F.substring(path, 1, n) for n in sorted({0 if p is None else len(p) + 1 for p in paths})]
+    return F.array_distinct(F.array_compact(F.array(*[F.concat(d, s) for d in domains for s in starts])))
 
 
 class BloomFilter:
@@ -101,9 +102,8 @@ def judge(pages: DataFrame, rules: dict[str, str], url_col: str = "url") -> Data
     same names are replaced.
     """
     spark = pages.sparkSession
-    rule_paths = [key[key.find("/") :] if "/" in key else "" for key in rules]
     parsed = pages.withColumns({"host": host(F.col(url_col)), "path": path(F.col(url_col))})
-    keys = rule_keys(F.col("host"), F.col("path"), rule_paths or [""])
+    keys = rule_keys(F.col("host"), F.col("path"), list(rules))
     universe = stored(parsed.select(F.explode(keys).alias("key")).distinct(), "url-keys")
     listed = {
         verdict: Cascade(spark.createDataFrame([(k,) for k, v in rules.items() if v == verdict], "key string"), universe)

@@ -95,8 +95,24 @@ def test_blocks_find_every_print_within_the_radius(spark):
             value ^= 1 << bit
         prints.append(value)
     found = decontaminate.near_prints(
-        spark.createDataFrame([(signed(p),) for p in prints], "print long"),
-        spark.createDataFrame([(k, signed(p)) for k, p in enumerate(items)], "item_id long, print long"),
+        spark.createDataFrame([(signed(p), k) for p in prints for k in range(len(items))], "print long, item long"),
+        spark.createDataFrame([(k, signed(p)) for k, p in enumerate(items)], "item long, print long"),
     )
     close = {(signed(p), k) for p in prints for k, i in enumerate(items) if (p ^ i).bit_count() <= decontaminate.RADIUS}
-    assert {(row["print"], row["item_id"]) for row in found.collect()} == close
+    assert {(row["print"], row["item"]) for row in found.collect()} == close
+
+
+def test_reordered_copies_are_found(spark):
+    mixed = random.Random(8)
+    prose = lambda n: ["".join(mixed.choice("abcdefgh") for _ in range(6)) for _ in range(n)]
+    items = [(k, " ".join(prose(n))) for k, n in enumerate([60, 100, 100, 240])]
+    docs = []
+    for _, item in items:
+        words = item.split()
+        half, third = len(words) // 2, len(words) // 3
+        for part in ([*words[half:], *words[:half]], [*words[2 * third :], *words[third : 2 * third], *words[:third]]):
+            for before, after in ((0, 0), (0, 90), (90, 0), (300, 300)):
+                docs.append((len(docs), " ".join([*prose(before), *part, *prose(after)])))
+        docs.append((len(docs), " ".join(mixed.sample(words, len(words)))))
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    assert {(row["doc_id"], row["item_id"]) for row in found.collect()} == plain_leaks(docs, items) != set()

@@ -31,3 +31,10 @@ def test_few_rows_and_none(spark):
     found = shards.interleave(df, "source", ["doc_id"], 24).collect()
     assert len({row["shard"] for row in found}) == 3 and {row["slot"] for row in found} == {0}
     assert shards.interleave(df.limit(0), "source", ["doc_id"], 24).count() == 0
+
+
+def test_many_small_sources_leave_room_for_a_large_one(spark):
+    rows = [(k, "large" if k < 2400 else f"small{k}") for k in range(4800)]
+    found = shards.interleave(spark.createDataFrame(rows, "doc_id long, source string"), "source", ["doc_id"], 24).collect()
+    large = Counter(row["shard"] for row in found if row["source"] == "large")
+    assert len(large) == 24 and min(large.values()) > 60 and max(large.values()) < 140

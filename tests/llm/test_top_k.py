@@ -3,6 +3,8 @@
 import math
 import random
 
+from pyspark.sql import functions as F
+
 from strideline.llm import top_k
 
 
@@ -14,7 +16,7 @@ def test_scores_ranks_and_ties(spark, monkeypatch):
     odd = [(500, None), (550, [0.1, None, 0.2, 0.3]), (600, [float("nan"), 0.0, 0.0, 0.0]), (601, [float("inf"), 0.0, 0.0, 0.0]), (None, [1.0] * 4), (650, [])]
     df = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
     vectors = top_k.to_integers(df, "vec_id", "embedding")
-    found = top_k.search(vectors.where("vec_id % 50 = 0"), vectors, 5).collect()
+    found = top_k.search(vectors, F.expr("vec_id % 50 = 0"), 5).collect()
     whole = {k: [math.floor(256 * x) for x in v] for k, v in rows}
     want = set()
     for query in range(0, 300, 50):
@@ -26,7 +28,13 @@ def test_scores_ranks_and_ties(spark, monkeypatch):
 def test_fewer_candidates_than_asked_for(spark):
     df = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0, 0.0]), (50, [0.5, 0.5])], "vec_id long, embedding array<float>")
     vectors = top_k.to_integers(df, "vec_id", "embedding")
-    assert sorted(tuple(row)[:3] for row in top_k.search(vectors.where("vec_id % 50 = 0"), vectors, 5).collect()) == [
+    assert sorted(tuple(row)[:3] for row in top_k.search(vectors, F.expr("vec_id % 50 = 0"), 5).collect()) == [
         (0, 1, 50), (0, 2, 1), (50, 1, 0), (50, 2, 1),
     ]
-    assert top_k.search(vectors.limit(0), vectors.limit(0), 5).count() == 0
+    assert top_k.search(vectors.limit(0), F.lit(True), 5).count() == 0
+
+
+def test_rows_that_share_an_id_are_candidates_of_each_other(spark):
+    df = spark.createDataFrame([(0, [1.0]), (0, [2.0]), (3, [0.5])], "vec_id long, embedding array<float>")
+    found = top_k.search(top_k.to_integers(df, "vec_id", "embedding"), F.col("vec_id") == 0, 5).collect()
+    assert sorted(tuple(row) for row in found) == [(0, 1, 0, 131072), (0, 1, 0, 131072), (0, 2, 3, 32768), (0, 2, 3, 65536)]
