@@ -66,7 +66,7 @@ def blocks(fingerprint: Column) -> Column:
     return F.array(*[
         F.struct(F.lit(k).alias("block"), F.shiftrightunsigned(fingerprint, k * BLOCK_BITS).bitwiseAND(low).alias("bits"))
         for k in range(BLOCKS)
-    ])
+    ])
 
 
 def near_prints(prints: DataFrame, items: DataFrame) -> DataFrame:
@@ -80,18 +80,30 @@ def near_prints(prints: DataFrame, items: DataFrame) -> DataFrame:
     return met.where(close).select("print", "item").distinct()
 
 
-def lay_windows(docs: DataFrame, items: DataFrame, stride: int) -> DataFrame:
-    """(row_key, item, start, length): the item-sized windows of ``docs`` with four fifths of the item's shingles.
+def numbered_by_key(docs: DataFrame) -> NumberedRows:
+    return NumberedRows(docs.withColumn("__key", row_key()), "keyed-documents")
 
-    ``items`` has (item, words, shingles).
+
+def marked(docs: NumberedRows, keys: DataFrame, keep: bool) -> DataFrame:
+    """The rows of ``docs`` that ``keys`` (row_key) names, or all others if ``keep`` is false."""
+    named = keys.select(F.col("row_key").alias("__key"), F.lit(keep).alias("keep")).distinct()
+    flags = docs.rows.select("__key", "__row").join(named, "__key", "left")
+    return docs.keep(flags.select("__row", F.coalesce("keep", F.lit(not keep)).alias("keep")))
+
+
+def lay_windows(docs: NumberedRows, items: DataFrame, stride: int) -> tuple[DataFrame, DataFrame]:
+    """The item-sized windows of ``docs`` with four fifths of the item's shingles, and the words of documents that may have some.
+
+    ``items`` has (item, words, shingles). Gives (row_key, item, start, length) and
+    (row_key, doc_id, words). Only these documents' texts are moved.
     """
     of_items = stored(items.select("item", F.size("words").alias("length"), F.size("shingles").alias("most"), F.explode(F.array_distinct("shingles")).alias("hash")), "benchmark-shingles")
-    split = docs.select(row_key().alias("row_key"), words(F.col("text")).alias("words"))
+    split = docs.rows.select(F.col("__key").alias("row_key"), words(F.col("text")).alias("words"))
     some = split.select("row_key", F.explode(shingles(F.col("words"), stride)).alias("hash"))
     held = stored(some.join(of_items.select("item", "hash"), "hash").select("row_key", "item").distinct(), "items-of-documents")
 
-    texts = docs.select(row_key().alias("row_key"), "text").join(held.select("row_key").distinct(), "row_key").dropDuplicates(["row_key"])
-    texts = texts.select("row_key", words(F.col("text")).alias("words"))
+    texts = marked(docs, held, keep=True).select(F.col("__key").alias("row_key"), "doc_id", "text").dropDuplicates(["row_key"])
+    texts = stored(texts.select("row_key", "doc_id", words(F.col("text")).alias("words")), "words-of-documents")
     every = texts.select("row_key", F.size("words").alias("size"), F.posexplode(shingles(F.col("words"))).alias("at", "hash"))
     shared = every.join(of_items, "hash").join(held, ["row_key", "item"], "left_semi")
     last = F.greatest(F.lit(0), F.col("size") - F.col("length"))  # where the document's last window starts
@@ -101,7 +113,7 @@ def lay_windows(docs: DataFrame, items: DataFrame, stride: int) -> DataFrame:
     pairs = pairs.where(F.size("at") >= enough).withColumn("enough", enough)
     starts = F.filter("at", lambda start, k: (start <= F.col("last")) & (F.get("at", k + F.col("enough") - 1) < start + F.col("most")))
     at_end = F.filter(F.array("last"), lambda start: F.get("at", F.size("at") - F.col("enough")) >= start)
-    return pairs.select("row_key", "item", F.explode(F.array_union(starts, at_end)).alias("start"), "length")
+    return pairs.select("row_key", "item", F.explode(F.array_union(starts, at_end)).alias("start"), "length"), texts
 
 
 def similarity(left: Column, right: Column) -> Column:
@@ -110,8 +122,13 @@ def similarity(left: Column, right: Column) -> Column:
     def times(hashes: Column, one: Column) -> Column:
         return F.size(F.filter(hashes, lambda h: h == one))
 
-    both = F.transform(F.array_intersect(left, right), lambda h: F.least(times(left, h), times(right, h)))
-    shared = F.aggregate(both, F.lit(0), lambda total, n: total + n)
+    def unlike(hashes: Column) -> Column:
+        return F.size(F.array_distinct(hashes)) == F.size(hashes)
+
+    both = F.array_intersect(left, right)
+    repeated = F.aggregate(F.transform(both, lambda h: F.least(times(left, h), times(right, h))), F.lit(0), lambda total, n: total + n)
+    # one list without repeats is enough for each shared shingle to count once
+    shared = F.when(unlike(left) | unlike(right), F.size(both)).otherwise(repeated)
     return shared / F.nullif(F.size(left) + F.size(right) - shared, F.lit(0))
 
 
@@ -138,7 +155,7 @@ def find_short(docs: DataFrame, items: DataFrame) -> DataFrame | None:
     return first.select("row_key", "doc_id", "item_id", F.lit(1.0).alias("similarity"), "first_word")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame | NumberedRows, benchmark: DataFrame) -> DataFrame:
     """(row_key, doc_id, item_id, similarity, first_word): the benchmark items that documents hold.
 
     ``docs`` has doc_id and text, ``benchmark`` has item_id and text. Each document and
@@ -148,19 +165,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     without a word are never found. Repeated rows give one result; a repeated item_id
     stands for each of its texts.
     """
+    if isinstance(docs, DataFrame):
+        docs = numbered_by_key(docs.select("doc_id", "text"))
     all_items = benchmark.select("item_id", words(F.col("text")).alias("words")).where(F.size("words") > 0).distinct()
     all_items = stored(all_items, "benchmark-words")
-    short = find_short(docs, all_items)
+    short = find_short(docs.rows, all_items)
     items = all_items.withColumn("shingles", shingles(F.col("words"))).where(F.size("shingles") > 0)
     items = stored(items.withColumn("item", F.xxhash64("item_id", "words")), "benchmark-items")
     fewest = items.agg(F.min(F.size("shingles"))).first()[0] or STRIDE
     stride = min(STRIDE, fewest)
 
-    windows = stored(lay_windows(docs, items, stride), "windows")
-    tokens = words(F.col("text"))
+    windows, texts = lay_windows(docs, items, stride)
     starts = windows.groupBy("row_key").agg(F.collect_set(F.struct("start", "length", "item")).alias("windows"))
-    cut = docs.select(row_key().alias("row_key"), "doc_id", "text").join(starts, "row_key").dropDuplicates(["row_key"])
-    cut = cut.select("row_key", "doc_id", tokens.alias("tokens"), F.explode("windows").alias("at")).select("row_key", "doc_id", "tokens", "at.*")
+    cut = texts.join(starts, "row_key").select("row_key", "doc_id", F.col("words").alias("tokens"), F.explode("windows").alias("at")).select("row_key", "doc_id", "tokens", "at.*")
     cut = cut.select("row_key", "doc_id", "item", "start", F.slice("tokens", F.col("start") + 1, F.col("length")).alias("words"))
     cut = stored(cut.withColumn("window", F.xxhash64("words")), "window-words")
     prints = stored(with_fingerprints(cut.dropDuplicates(["window"]), "window", "words"), "window-prints")
@@ -168,10 +185,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     near = near_prints(asked.select("print", "item").distinct(), with_fingerprints(items, "item", "words"))
 
     pairs = asked.join(near, ["print", "item"]).select("window", "item")
-    compared = cut.join(pairs, ["window", "item"]).join(items.select("item", "item_id", "shingles"), "item")
-    compared = compared.withColumn("similarity", similarity(shingles(F.col("words")), F.col("shingles")))
+    # a passage that many documents share is compared once
+    compared = cut.select("window", "item", "words").dropDuplicates(["window", "item"]).join(pairs, ["window", "item"])
+    compared = compared.withColumn("own", shingles(F.col("words"))).join(items.select("item", "item_id", "shingles"), "item")
+    alike = compared.select("window", "item", "item_id", similarity(F.col("own"), F.col("shingles")).alias("similarity"))
+    found = cut.drop("words").join(alike.where(F.col("similarity") >= SIMILARITY), ["window", "item"])
     best = F.max_by(F.struct("similarity", F.col("start").alias("first_word")), F.struct("similarity", -F.col("start"))).alias("best")
-    found = compared.where(F.col("similarity") >= SIMILARITY)
     if short is not None:  # a repeated item_id can have short and long texts
         found = found.select("row_key", "doc_id", "item_id", "similarity", F.col("start")).union(short)
     found = found.groupBy("row_key", "doc_id", "item_id").agg(best)
@@ -180,8 +199,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    numbered = NumberedRows(docs.withColumn("__key", row_key()), "keyed-documents")
-    leaks = find_leaks(numbered.rows.select("doc_id", "text"), benchmark)
-    leaks = stored(leaks.select(F.col("row_key").alias("__key"), F.lit(False).alias("keep")).distinct(), "leaking-documents")
-    flags = numbered.rows.select("__key", "__row").join(leaks, "__key", "left")
-    return numbered.keep(flags.select("__row", F.coalesce("keep", F.lit(True)).alias("keep"))).select(*docs.columns)
+    numbered = numbered_by_key(docs)
+    leaks = stored(find_leaks(numbered, benchmark).select("row_key"), "leaking-documents")
+    return marked(numbered, leaks, keep=False).select(*docs.columns)

@@ -83,7 +83,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "lang": pa.array([names[k] for k in (found // BUCKETS).tolist()], pa.string()),
                 "bucket": pa.array(found % BUCKETS, pa.int64()),
                 "n": pa.array(n, pa.int64()),
-            })
+            })
 
 
 def train(labelled: DataFrame) -> LanguageModel:

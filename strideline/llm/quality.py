@@ -94,7 +94,7 @@ def measured(docs: DataFrame) -> DataFrame:
     rows = rows.withColumns({
         "__words": F.array_remove(F.split(text, r"[ \t-\r]+"), ""),
         "__lines": F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != ""),
-    })
+    })
     chars = F.length(F.translate(text, SPACE, ""))
     letters = F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", ""))
     counts = {

@@ -35,7 +35,7 @@ def ranked(rows: DataFrame, group: Column, share: Column, order: list[Column], b
         F.col("__bucket").alias("__at"),
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"),
         F.sum("__n").over(of_group).alias("__group_rows"),
-    )
+    )
     own = Window.partitionBy("__group", "__bucket").orderBy("__share", *order)
     placed = rows.withColumn("__row", F.row_number().over(own)).join(
         counts, F.col("__group").eqNullSafe(F.col("__of")) & (F.col("__bucket") == F.col("__at"))

@@ -110,7 +110,7 @@ def link_persons(found: DataFrame) -> DataFrame:
     untitled = F.lit("n ")
     of_full = F.array(
         form(untitled, name, 0), form(gender, last, 0), form(untitled, last, 0), form(gender, first, 1), form(untitled, first, 1)
-    )
+    )
     forms = F.when(F.contains(name, F.lit(" ")), of_full).otherwise(F.array(form(untitled, name, 2)))
     titled = found.where((F.col("kind") == "person") & ~F.col("entity").startswith("n "))
     links = titled.select("text_key", "at", F.col("entity").alias("person"), F.inline(forms))

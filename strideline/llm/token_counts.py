@@ -48,7 +48,7 @@ def can_join(definition: str) -> bool:
     return (
         cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space")
         and parts.get("normalizer") is None and plain_added
-    )
+    )
 
 
 def byte_of_letter() -> dict[str, int]:

@@ -72,11 +72,11 @@ def search(vectors: DataFrame, asked: Column, k: int) -> DataFrame:
     asked = queries.withColumns({
         "query_block": F.pmod(F.xxhash64("query"), F.lit(of_queries)).cast("int"),
         "block": F.explode(F.sequence(F.lit(0), F.lit(of_candidates - 1))),
-    })
+    })
     offered = vectors.withColumns({
         "block": F.pmod(F.xxhash64("row"), F.lit(of_candidates)).cast("int"),
         "query_block": F.explode(F.sequence(F.lit(0), F.lit(of_queries - 1))),
-    })
+    })
     keys = ["query_block", "block"]
     best = asked.groupBy(keys).cogroup(offered.groupBy(keys)).applyInPandas(
         lambda left, right: best_of_block(left, right, k), "query bigint, query_id bigint, vec_id bigint, score bigint"

@@ -67,7 +67,7 @@ def test_components_and_kept_rows(spark):
     rows = [
         (5, base, "a"), (3, base.upper(), "b"), (9, base, "c"), (9, base, "c"), (None, base, "d"),
         (1, "quite another text here", "e"), (2, None, "f"), (4, "", "g"), (None, "unnamed text of its own", "h"),
-    ]
+    ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, print string")
     found = simhash.near_duplicate_components(docs).collect()
     assert len(found) == len(rows)

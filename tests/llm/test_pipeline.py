@@ -34,7 +34,7 @@ def test_every_stage_takes_effect_with_and_without_labels(spark, tmp_path, lang)
         (6, None, lang, "a", None),
         (7, "", None, None, None),
         (8, f"{prose(8)} password = 'made0up1for2test'", lang, "b", 9),
-    ]
+    ]
     base = folder(spark, tmp_path, rows)
     docs = spark.read.parquet(f"{base}/documents.parquet")
     labelled = corpus_pipeline.label_languages(spark, docs, base)

@@ -30,7 +30,7 @@ def test_fewer_candidates_than_asked_for(spark):
     vectors = top_k.to_integers(df, "vec_id", "embedding")
     assert sorted(tuple(row)[:3] for row in top_k.search(vectors, F.expr("vec_id % 50 = 0"), 5).collect()) == [
         (0, 1, 50), (0, 2, 1), (50, 1, 0), (50, 2, 1),
-    ]
+    ]
     assert top_k.search(vectors.limit(0), F.lit(True), 5).count() == 0
 
 

@@ -26,7 +26,7 @@ URLS = [
     "http://xnet/", "https://a.b.example.com/de/1", "https://example.com/DE/1", "http://x.org/fr/", "http://x.org/fr?/x", "http://x.net?y",
     "http://a..net/", "http://.net/", "http://x.net./", "x://y://z.net/", "http://ÄÖ.net/\nen/", "http://x.org/fr/" + "long/" * 9000,
     "http://" + "a." * 10_000 + "net/x",
-]
+]
 
 
 def test_verdicts(spark):
