@@ -24,7 +24,7 @@ def moments(values: np.ndarray) -> np.ndarray:
     there = ~np.isnan(values)
     both = there.T.astype(float) @ there
     low, high = (np.stack([f(np.where(there, values, fill)[there[:, b]], axis=0, initial=fill) for b in range(values.shape[1])], axis=1)
-                 for f, fill in ((np.min, np.inf), (np.max, -np.inf)))
+                 for f, fill in ((np.min, np.inf), (np.max, -np.inf)))
     centre = np.where(there.any(axis=0), np.nansum(values, axis=0) / np.maximum(1, there.sum(axis=0)), 0)
     near = np.where(there, values - centre, 0)
     shift = near.T @ there / np.maximum(1, both)
@@ -74,7 +74,7 @@ def correlations(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
         a, b = np.triu_indices(size, 1)
         return pd.DataFrame({
             "key": parts["key"].iloc[0], "metric_a": np.array(names)[a], "metric_b": np.array(names)[b], "n": n[a, b].astype(int), "r": found[a, b]
-        })
+        })
 
     text = F.coalesce(F.col(key).cast("string"), F.lit(""))  # pandas leaves null keys out
     parts = df.select(text.alias("key"), *names).mapInPandas(partial, "key string, moments array<double>")

@@ -126,7 +126,7 @@ def session_spread(spark: SparkSession, base: str) -> DataFrame:
             "team_id",
             F.col("position_name") if level == "position" else F.lit(None).cast("string").alias("position_name"),
             "date_id", "metric", "players", "low", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"), "high",
-        ))
+        ))
     return levels[0].unionByName(levels[1])
 
 

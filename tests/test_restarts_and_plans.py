@@ -23,7 +23,7 @@ def landed(spark, rows):
     given = given.withColumns({"athlete_id": F.lit("a"), "athlete_name": F.lit("A B"), "team_id": F.lit(1), "seq": F.lit(0)})
     return given.select(*[
         (F.col(f.name) if f.name in given.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in SESSION_STATS.fields
-    ])
+    ])
 
 
 def loads(df):
@@ -67,7 +67,7 @@ def test_a_date_corrected_before_any_run_freezes_nothing(spark):
     rows = [
         ("s1", "2025-01-01", 10.0, january(1)), ("s2", "2025-01-20", 5.0, january(2)), ("s2", "2025-01-02", 5.0, january(2, 10)),
         ("s1", "2025-01-01", 99.0, january(4)), ("s3", "2025-01-05", 1.0, january(5)),
-    ]
+    ]
     assert loads(refresh.replayed_daily(landed(spark, rows))) == {1: 99, 2: 5, 5: 1}
 
 
@@ -122,7 +122,7 @@ def test_only_json_arrays_of_objects_are_usable_rosters(spark):
     bodies = {
         '[{"id": "1"}]': True, '\n\t [{"id": "1"}] \r\n': True, "[]": True, '[{"id": "1"}] junk': False, '[{"id": "1"}': False,
         '{"id": "1"}': False, '[{"id": "1"}, 7]': False, '[{"id": "1"}] [2]': False, "": False,
-    }
+    }
     given = spark.createDataFrame([(k, body) for k, body in enumerate(bodies)], "fetch_id long, body string").withColumn("status", F.lit(200))
     rows = given.select(*[(F.col(f.name) if f.name in given.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in ROSTER_PAYLOADS.fields])
     found = {row["body"]: row["reason"] is None for row in ingest.parse_roster_fetches(rows).collect()}
