@@ -18,6 +18,7 @@ from strideline.operators import windows as win
 from strideline.operators.correlations import correlations
 from strideline.operators.daily import DAILY_KEYS
 from strideline.operators.spells import SPELL, following, number_spells
+from strideline.plans.jobs import tagged_composites
 from strideline.plans.warehouse import Warehouse
 
 LOAD = "total_player_load"
@@ -103,6 +104,20 @@ def position_page(spark: SparkSession, base: str, metrics: Sequence[str] = confi
     return _by_metric(today(players).join(shown, same), keys, metrics, {"value": "{m}", "position_mean": "{m}_mean", "position_acwr": "{m}_acwr"})
 
 
+def calendar_page(spark: SparkSession, base: str) -> DataFrame:
+    """Every day of the months in which a team practised, with the session type and load ratios of its practice days."""
+    ratios = [f"{group}_{kind}_acwr" for group in ("summary", "intensity", "density", "volume") for kind in ("tagged", "absolute")]
+    practised = tagged_composites(spark, base).withColumn("month", F.trunc("date_id", "month"))
+    entry = F.struct("date_id", F.struct("tag", *ratios))
+    # at most one entry for each day of the month
+    months = practised.groupBy("team_id", "month").agg(F.map_from_entries(F.collect_list(entry)).alias("days"))
+    dates = months.select("team_id", "month", "days", F.explode(F.sequence("month", F.last_day("month"))).alias("date_id"))
+    day = F.element_at("days", F.col("date_id"))
+    return dates.select("team_id", "month", "date_id", day.isNotNull().alias("practised"), day.alias("day")).select(
+        "team_id", "month", "date_id", "practised", "day.*"
+    )
+
+
 def session_spread(spark: SparkSession, base: str) -> DataFrame:
     """Box plots of every practice day: how players' values spread around the median, per team and per position.
 
@@ -175,6 +190,26 @@ def match_week_taper(spark: SparkSession, base: str, days: int = 6) -> DataFrame
 # ---------------------------------------------------------------- the data itself
 
 
+def fetch_worklist(spark: SparkSession, base: str) -> DataFrame:
+    """Activities to request again, because no accepted statistics or no usable roster ever arrived for them.
+
+    An activity leaves the list once both have landed; later failed fetches don't bring it back.
+    """
+    w = Warehouse(spark, base)
+    with_stats = ingest.accepted_sessions(w.raw_sessions.select("activity_id", "athlete_id", "team_id", "date_id", "fetched_at"))
+    with_stats = with_stats.select("activity_id").distinct().withColumn("_stats", F.lit(True))
+    fetches = ingest.parse_roster_fetches(w.raw_payloads).groupBy("activity_id").agg(
+        F.bool_or(F.col("reason").isNull()).alias("_roster"),
+        F.count("*").alias("_fetches"),
+        F.max_by("status", F.struct("fetched_at", "fetch_id")).alias("last_status"),
+    )
+    rows = w.activities.select("activity_id", "team_id", "date_id").join(with_stats, "activity_id", "left").join(fetches, "activity_id", "left")
+    rows = rows.withColumns({"needs_stats": F.col("_stats").isNull(), "needs_roster": ~F.coalesce("_roster", F.lit(False))})
+    return rows.where("needs_stats OR needs_roster").select(
+        "activity_id", "team_id", "date_id", "needs_stats", "needs_roster", F.coalesce("_fetches", F.lit(0)).cast("bigint").alias("roster_fetches"), "last_status"
+    )
+
+
 def activity_tag_history(spark: SparkSession, base: str) -> DataFrame:
     """Which session tag each activity had and when, over all listing pulls, so a changed report can be traced to an edited tag."""
     pulls = Warehouse(spark, base).raw_activities.select(

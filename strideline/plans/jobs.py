@@ -392,8 +392,8 @@ def group_tagged_metrics(spark: SparkSession, base: str, metric: str = "total_pl
     )
 
 
-def group_composites(spark: SparkSession, base: str) -> DataFrame:
-    """Per team day, group means of z-scores, tagged z-scores, tagged ratios and absolute ratios."""
+def tagged_composites(spark: SparkSession, base: str) -> DataFrame:
+    """``group_composites`` with the team day's tag."""
     metrics = sorted({m for ms in config.METRIC_GROUPS.values() for m in ms})
     mm = {m: m for m in metrics}
     df = _team_series(_with_metrics(spark, base, metrics))
@@ -405,7 +405,12 @@ def group_composites(spark: SparkSession, base: str) -> DataFrame:
         out.append(scores.group_means({m: f"{m}_tagged_z_28" for m in metrics}, g).alias(f"{g}_tagged_z_avg"))
         out.append(scores.group_means({m: f"{m}_tagged_acwr" for m in metrics}, g).alias(f"{g}_tagged_acwr"))
         out.append(scores.group_means({m: f"{m}_acwr" for m in metrics}, g).alias(f"{g}_absolute_acwr"))
-    return df.select("team_id", "date_id", *out)
+    return df.select("team_id", "date_id", "tag", *out)
+
+
+def group_composites(spark: SparkSession, base: str) -> DataFrame:
+    """Per team day, group means of z-scores, tagged z-scores, tagged ratios and absolute ratios."""
+    return tagged_composites(spark, base).drop("tag")
 
 
 def position_acwr_outliers(

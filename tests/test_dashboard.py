@@ -212,3 +212,48 @@ def test_position_page(spark, folder):
             ratio = now / (sum(before) / len(before)) if before and now is not None and sum(before) else None
             want.append((team, position, row["athlete_id"], day, "max_vel", row["max_vel"], now, ratio))
     same(dashboard.position_page(spark, folder).where("metric = 'max_vel'"), want)
+
+
+def test_fetch_worklist(spark, folder, tmp_path):
+    for table in ("activities", "teams"):
+        os.symlink(os.path.join(folder, f"{table}.parquet"), tmp_path / f"{table}.parquet")
+    # the samples have nearly everything, so each table lacks some activities here
+    for table, rest in (("session_stats", 0), ("roster_payloads", 1)):
+        rows = spark.read.parquet(os.path.join(folder, f"{table}.parquet"))
+        rows.where(f"activity_id IS NULL OR crc32(activity_id) % 5 != {rest}").write.parquet(str(tmp_path / f"{table}.parquet"))
+    folder = str(tmp_path)
+    w = jobs.Warehouse(spark, folder)
+    with_stats = {row["activity_id"] for row in jobs.ingest_session_stats(spark, folder).select("activity_id").distinct().collect()}
+    fetches = defaultdict(list)
+    for row in w.raw_payloads.collect():
+        try:
+            body = json.loads(row["body"]) if row["status"] == 200 else None
+        except (TypeError, ValueError):
+            body = None
+        usable = isinstance(body, list) and all(isinstance(record, dict) for record in body)
+        fetches[row["activity_id"]].append((row["fetched_at"], row["fetch_id"], row["status"], usable))
+    want = []
+    for row in jobs.ingest_activities(spark, folder).collect():
+        tried = fetches.get(row["activity_id"], [])
+        needs = row["activity_id"] not in with_stats, not any(usable for *_, usable in tried)
+        if any(needs):
+            last = max(tried, key=lambda fetch: fetch[:2])[2] if tried else None
+            want.append((row["activity_id"], row["team_id"], row["date_id"], *needs, len(tried), last))
+    assert {row[3:5] for row in want} >= {(True, False), (False, True)}
+    same(dashboard.fetch_worklist(spark, folder), want)
+
+
+def test_calendar_page(spark, folder):
+    tags = {(row["team_id"], row["date_id"]): row["tag"] for row in jobs.team_daily(spark, folder).select("team_id", "date_id", "tag").collect()}
+    found = dashboard.calendar_page(spark, folder).persist()
+    ratios = found.columns[5:]
+    scores = {(row["team_id"], row["date_id"]): [row[name] for name in ratios] for row in jobs.group_composites(spark, folder).collect()}
+    want = []
+    for team, month in {(team, day.replace(day=1)) for team, day in tags}:
+        day = month
+        while day.month == month.month:
+            key = team, day
+            want.append((team, month, day, key in tags, tags.get(key), *scores.get(key, [None] * len(ratios))))
+            day += dt.timedelta(days=1)
+    assert any(row[3] for row in want) and not all(row[3] for row in want)
+    same(found, want)
