@@ -153,17 +153,22 @@ def metric_correlations(spark: SparkSession, base: str, metrics: Sequence[str] =
     return correlations(_warehouse(spark, base, metrics).heaviest, "team_id", metrics)
 
 
+def daily_status(w: Warehouse) -> DataFrame:
+    """Each athlete's availability per roster day, one status whatever the positions: Rehab over Modified over Full."""
+    tag = F.col("tag_0")
+    status = F.min(tag)  # the smallest text, or null where there is none
+    for value in reversed(config.AVAILABILITY_PRIORITY):
+        status = F.when(F.coalesce(F.bool_or(tag == value), F.lit(False)), F.lit(value)).otherwise(status)
+    return w.availability.groupBy(*DAILY_KEYS).agg(status.alias("status"))
+
+
 def availability_spells(spark: SparkSession, base: str) -> DataFrame:
     """Each athlete's spells of equal availability, with their length, load and the status that followed.
 
     Days without a roster row don't break a spell.
     """
     w = Warehouse(spark, base, metrics=[LOAD], names=False)
-    tag = F.col("tag_0")
-    status = F.min(tag)  # the smallest text, or null where there is none
-    for value in reversed(config.AVAILABILITY_PRIORITY):
-        status = F.when(F.coalesce(F.bool_or(tag == value), F.lit(False)), F.lit(value)).otherwise(status)
-    days = number_spells(w.availability.groupBy(*DAILY_KEYS).agg(status.alias("status")), ATHLETE, "date_id", "status")
+    days = number_spells(daily_status(w), ATHLETE, "date_id", "status")
     spells = days.join(w.daily.select(*DAILY_KEYS, LOAD), DAILY_KEYS, "left").groupBy(*ATHLETE, SPELL).agg(
         F.min("date_id").alias("start_date"),
         F.max("date_id").alias("end_date"),

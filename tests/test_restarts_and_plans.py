@@ -47,13 +47,13 @@ def test_a_stopped_refresh_run_again_gives_the_unbroken_result(spark, tmp_path,
         assert refresh.refresh_store(spark, root, raw, january(11, 0))
     refresh.refresh_store(spark, roots[0], raw, january(26))
 
-    replace_days = refresh._replace_days
+    replace_days = refresh.replace_days
 
     def stop_after_the_newest_day(spark, table, rows, old_days):
         replace_days(spark, table, rows.where("date_id = '2025-01-24'"), old_days.limit(0))
         raise InterruptedError
 
-    monkeypatch.setattr(refresh, "_replace_days", stop_after_the_newest_day)
+    monkeypatch.setattr(refresh, "replace_days", stop_after_the_newest_day)
     with pytest.raises(InterruptedError):
         refresh.refresh_store(spark, roots[1], raw, january(26))
     monkeypatch.undo()
