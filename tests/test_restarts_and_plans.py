@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from strideline.operators import ingest
 from strideline.operators import windows as win
 from strideline.plans import jobs, refresh
+from strideline.plans.warehouse import Warehouse
 from strideline.sources.schemas import ROSTER_PAYLOADS, SESSION_STATS
 from tests.compare import diff, rows_of_spark
 
@@ -137,3 +138,8 @@ def test_history_tables_replace_an_earlier_copy(spark, data_root, tmp_path):
     stored = jobs.read_history_csv(spark, str(tmp_path / "daily_stats_csv"))
     want = spark.read.parquet(str(tmp_path / "daily_stats_parquet")).select(*stored.columns)
     assert diff(rows_of_spark(stored), rows_of_spark(want)) is None
+
+
+def test_the_daily_rollup_shuffles_metrics_once(spark, data_root):
+    w = Warehouse(spark, os.path.join(data_root, "sf0.001"), metrics=["total_player_load"])
+    assert w.daily._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

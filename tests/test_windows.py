@@ -163,3 +163,14 @@ def test_today_value_does_not_change_todays_trailing_measures(spark):
     ma = _by_day(win.trailing_stats(base, KEYS, {"": "x"}), "mean_28")
     mb = _by_day(win.trailing_stats(bumped, KEYS, {"": "x"}), "mean_28")
     assert ma[9] == mb[9]
+
+
+def test_weighted_means_of_all_spans_and_metrics_share_one_sort(spark):
+    df = win.cluster(spark.createDataFrame([(1, 1, 2.0, 3.0)], f"k int, {win.DAY} int, x double, y double"), ["k"])
+    plan = win.lagged_ewma(df, ["k"], {"x": "x", "y": "y"})._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and plan.count("Exchange") == 1
+
+
+def test_small_series_partitions_are_not_merged(spark):
+    df = win.cluster(spark.range(1000), ["id"])
+    assert df.select(F.spark_partition_id().alias("part")).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
