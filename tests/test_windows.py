@@ -174,3 +174,19 @@ def test_weighted_means_of_all_spans_and_metrics_share_one_sort(spark):
 def test_small_series_partitions_are_not_merged(spark):
     df = win.cluster(spark.range(1000), ["id"])
     assert df.select(F.spark_partition_id().alias("part")).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_measures_and_missing_days_come_from_one_pass(spark):
+    df = win.with_day(spark.createDataFrame([("a", dt.date(2024, 1, 1), "x", 2.0), ("a", dt.date(2024, 1, 4), "x", 6.0), ("b", dt.date(2024, 1, 2), None, 1.0)], "k string, date_id date, tag string, x double"))
+    metrics = {"": "x"}
+    both = win.measured(df, ["k"], win.trailing_measure(metrics, (7,), ("mean", "std", "z")), win.tagged_measure(metrics, spans=()), every_day=True)
+    assert both._jdf.queryExecution().executedPlan().toString().count("FlatMapGroupsInArrow") == 1
+    found = {(r.k, r.date_id.day): (r.filled, r.tag, r.x, r.mean_7, r.std_7, r.z_7, r.tagged_acwr) for r in both.collect()}
+    gap = (True, None, None, None, None, None, None)
+    assert found == {
+        ("a", 1): (False, "x", 2.0, None, None, None, None),
+        ("a", 2): gap,
+        ("a", 3): gap,
+        ("a", 4): (False, "x", 6.0, 2.0, 0.0, None, 3.0),
+        ("b", 2): (False, None, 1.0, None, None, None, None),
+    }
