@@ -25,7 +25,7 @@ REHAB = "Rehab"
 
 def load_ratios(w: Warehouse, metrics: Sequence[str], spans: Sequence[int] = (config.ACUTE_SPAN, config.CHRONIC_SPAN)) -> DataFrame:
     """Athlete days with ``{m}_ewma_{span}`` and ``{m}_acwr`` of each metric."""
-    rows = win.lagged_ewma(win.with_day(win.cluster(w.heaviest, ATHLETE)), ATHLETE, {m: m for m in metrics}, spans)
+    rows = win.lagged_ewma(win.with_day(w.heaviest), ATHLETE, {m: m for m in metrics}, spans)
     for metric in metrics:
         rows = win.ewma_acwr(rows, metric)
     return rows.drop(win.DAY)

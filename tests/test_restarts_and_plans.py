@@ -143,3 +143,11 @@ def test_history_tables_replace_an_earlier_copy(spark, data_root, tmp_path):
 def test_the_daily_rollup_shuffles_metrics_once(spark, data_root):
     w = Warehouse(spark, os.path.join(data_root, "sf0.001"), metrics=["total_player_load"])
     assert w.daily._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_wide_rows_stay_with_their_athlete(spark, data_root):
+    """The heaviest rows of a day come from a single shuffle of the metrics."""
+    w = Warehouse(spark, os.path.join(data_root, "sf0.001"), metrics=["total_player_load"], names=False)
+    plan = w.heaviest._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(team_id" in plan  # narrow rows, by team day
+    assert not re.search(r"Exchange hashpartitioning\(team_id#\d+L, athlete_id#\d+, date_id", plan)
