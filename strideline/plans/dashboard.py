@@ -52,34 +52,36 @@ def team_page(spark: SparkSession, base: str) -> DataFrame:
 
     One row per view, team, day, metric and span (0 where a view has none).
     """
-    m, views = config.TEAM_PAGE, []
+    m = config.TEAM_PAGE
     metrics = sorted({metric for shown in m.values() for metric in shown})
     w = _warehouse(spark, base, metrics)
     daily = groups.group_daily(groups.full_participants(w.heaviest, metrics=w.metrics), TEAM, w.metrics)
-    df = win.with_day(win.cluster(_in_minutes(daily), TEAM))
-    df = win.group_trailing(df, TEAM, {f"averages_{x}": x for x in m["averages"]})
-    df = win.group_trailing(df, TEAM, {f"ratios_{x}": x for x in m["ratios"]}, spans=())
-    df = win.tagged_stats(df, TEAM, {x: x for x in m["practices"]}, spans=(28,))
+    df = win.measured(
+        win.with_day(_in_minutes(daily)),
+        TEAM,
+        win.group_measure({f"averages_{x}": x for x in m["averages"]}),
+        win.group_measure({f"ratios_{x}": x for x in m["ratios"]}, spans=()),
+        win.tagged_measure({x: x for x in m["practices"]}, spans=(28,)),
+    )
     last = F.max_by(F.struct("date_id", "tag"), "date_id").over(Window.partitionBy(*TEAM))
     df = df.withColumn("_last", last)
-    today = df.where(F.col("date_id") == F.col("_last.date_id"))
-    recent = df.where((F.col("date_id") > F.date_sub("_last.date_id", 36)) & (F.col("tag") == F.col("_last.tag")))
-    views.append(("latest", 0, _by_metric(today, ["team_id", "date_id"], m["latest"], {"value": "{m}"})))
-    for span in config.SPANS:
-        views.append(("averages", span, _by_metric(today, ["team_id", "date_id"], m["averages"], {"value": f"averages_{{m}}_mean_{span}"})))
-    views.append(("practices", 0, _by_metric(recent, ["team_id", "date_id"], m["practices"], {"value": "{m}_tagged_z_28"})))
-    views.append(("ratios", 0, _by_metric(df, ["team_id", "date_id"], m["ratios"], {"value": "ratios_{m}_acwr"})))
-    out = None
-    for view, span, rows in views:
-        rows = rows.select(F.lit(view).alias("view"), "team_id", "date_id", "metric", F.lit(span).alias("span"), "value")
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    today = F.col("date_id") == F.col("_last.date_id")
+    recent = (F.col("date_id") > F.date_sub("_last.date_id", 36)) & (F.col("tag") == F.col("_last.tag"))
+    views = [("latest", 0, today, "{m}"), *[("averages", span, today, f"averages_{{m}}_mean_{span}") for span in config.SPANS]]
+    views += [("practices", 0, recent, "{m}_tagged_z_28"), ("ratios", 0, F.lit(True), "ratios_{m}_acwr")]
+    # all views come from one pass over the team days
+    cells = [
+        F.struct(F.lit(view).alias("view"), F.lit(x).alias("metric"), F.lit(span).alias("span"), F.col(source.format(m=x)).alias("value"), shown.alias("_shown"))
+        for view, span, shown, source in views
+        for x in m[view]
+    ]
+    return df.select("team_id", "date_id", F.inline(F.array(*cells))).where("_shown").select("view", "team_id", "date_id", "metric", "span", "value")
 
 
 def athlete_page(spark: SparkSession, base: str, metrics: Sequence[str] = config.ATHLETE_PAGE) -> DataFrame:
     """Each athlete's latest day: every metric's value, trailing means and load ratio, marked when outside the safe band."""
     low, high = config.RATIO_BAND
-    df = win.with_day(win.cluster(_warehouse(spark, base, metrics, names=True).heaviest, ATHLETE))
+    df = win.with_day(_warehouse(spark, base, metrics, names=True).heaviest)
     df = win.lagged_ewma(df, ATHLETE, {m: m for m in metrics})
     df = df.withColumn("_last", _latest_day(df, ATHLETE)).where("date_id = _last")
     ewmas = {f"ewma_{span}": f"{{m}}_ewma_{span}" for span in config.SPANS}
