@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from strideline.operators import ingest
+from strideline.operators import drift, ingest
 from strideline.operators import windows as win
 from strideline.plans import jobs, refresh
 from strideline.plans.warehouse import Warehouse
@@ -151,3 +151,9 @@ def test_wide_rows_stay_with_their_athlete(spark, data_root):
     plan = w.heaviest._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(team_id" in plan  # narrow rows, by team day
     assert not re.search(r"Exchange hashpartitioning\(team_id#\d+L, athlete_id#\d+, date_id", plan)
+
+
+def test_tables_clustered_by_athlete_are_compared_where_they_lie(spark, data_root):
+    daily = Warehouse(spark, os.path.join(data_root, "sf0.001"), names=False).daily
+    plan = drift.team_day_drift(daily, daily)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(athlete_id", plan)) == 2  # one for each table
