@@ -153,6 +153,11 @@ def test_wide_rows_stay_with_their_athlete(spark, data_root):
     assert not re.search(r"Exchange hashpartitioning\(team_id#\d+L, athlete_id#\d+, date_id", plan)
 
 
+def test_rosters_are_parsed_in_partitions_that_stay_small(spark, data_root):
+    plan = Warehouse(spark, os.path.join(data_root, "sf0.001")).rosters._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\(activity_id#\d+, \d+\), (\w+)", plan) == ["REPARTITION_BY_NUM"]
+
+
 def test_tables_clustered_by_athlete_are_compared_where_they_lie(spark, data_root):
     daily = Warehouse(spark, os.path.join(data_root, "sf0.001"), names=False).daily
     plan = drift.team_day_drift(daily, daily)._jdf.queryExecution().executedPlan().toString()
