@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 BATCH_COL = "batch_id"
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, folder: str, batch_id: int, *partition_by: str) -> None:
     """Overwrite this batch's slice of an output folder."""
-    df.write.mode("overwrite").parquet(f"{folder}/{BATCH_COL}={batch_id}")
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{folder}/{BATCH_COL}={batch_id}")
 
 
 def read_batches(spark: SparkSession, folder: str, schema=None) -> DataFrame | None:

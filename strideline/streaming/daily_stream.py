@@ -1,10 +1,10 @@
 """The athlete daily table maintained from landed statistics read as a stream.
 
 Per team, a row is late when its day falls more than the overlap before the
-latest day among accepted rows that arrived strictly earlier. Late rows go to
-a side output, rejected rows to a quarantine, and the rest to the accepted
-log; the daily table is the rollup of the latest version of each athlete
-session in that log.
+latest day among accepted rows that arrived strictly earlier. Rejected rows go
+to a quarantine and all others to the session log, which keeps late ones in a
+partition of their own; the daily table is the rollup of the latest version of
+each athlete session that was on time.
 
 Within a micro-batch, "arrived earlier" is resolved without putting a whole
 team in one task: the latest day seen on earlier fetch days comes from a
@@ -26,8 +26,8 @@ from strideline.sources.schemas import SESSION_STATS
 from strideline.streaming.batches import latest_version, read_batches, run_available, write_batch
 
 
-def split_late(accepted: DataFrame, state: DataFrame | None, overlap: int = config.OVERLAP_DAYS) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(on-time rows, late rows, new per-team latest day) for one batch of accepted rows.
+def with_watermark(accepted: DataFrame, state: DataFrame | None, overlap: int = config.OVERLAP_DAYS) -> DataFrame:
+    """One batch of accepted rows with the ``watermark`` of each: a row dated before it is late.
 
     ``state`` holds (team_id, latest_date) from earlier batches.
     """
@@ -45,22 +45,21 @@ def split_late(accepted: DataFrame, state: DataFrame | None, overlap: int = conf
     if state is not None:
         rows = rows.join(state.select("team_id", F.col("latest_date").alias("_state")), "team_id", "left")
         highs.append(F.col("_state"))
-    watermark = F.date_sub(F.greatest(*highs), overlap)
-    flagged = rows.withColumn("_late", F.coalesce(F.col("date_id") < watermark, F.lit(False)))
-    out_cols = accepted.columns
-    on_time = flagged.where(~F.col("_late")).select(*out_cols)
-    late = flagged.where(F.col("_late")).select(*out_cols, watermark.alias("watermark"))
+    return rows.select(*accepted.columns, F.date_sub(F.greatest(*highs), overlap).alias("watermark"))
+
+
+def latest_days(accepted: DataFrame, state: DataFrame | None) -> DataFrame:
+    """Each team's latest day in this batch of accepted rows and in ``state``, as (team_id, latest_date)."""
     batch_max = accepted.groupBy("team_id").agg(F.max("date_id").alias("latest_date"))
-    new_state = batch_max if state is None else state.select("team_id", "latest_date").unionByName(batch_max)
-    new_state = new_state.groupBy("team_id").agg(F.max("latest_date").alias("latest_date"))
-    return on_time, late, new_state
+    both = batch_max if state is None else state.select("team_id", "latest_date").unionByName(batch_max)
+    return both.groupBy("team_id").agg(F.max("latest_date").alias("latest_date"))
 
 
 def stream_daily(spark: SparkSession, source: DataFrame, root: str, overlap: int = config.OVERLAP_DAYS) -> DataFrame:
     """Run the stream over everything available in ``source`` and return the daily table.
 
     ``source`` is a streaming DataFrame of landed statistics. Outputs live under
-    ``root``: accepted, late and quarantine logs, the per-team state, the checkpoint.
+    ``root``: the logs of sessions and of the quarantine, the per-team state, the checkpoint.
     """
     root = root.rstrip("/")
 
@@ -68,22 +67,23 @@ def stream_daily(spark: SparkSession, source: DataFrame, root: str, overlap: int
         reason = ingest.session_rejection(batch)
         write_batch(batch.withColumn("reason", reason).where(F.col("reason").isNotNull()), f"{root}/quarantine", batch_id)
         state = latest_version(spark, f"{root}/state", before=batch_id)
-        on_time, late, new_state = split_late(ingest.accepted_sessions(batch), state, overlap)
-        write_batch(on_time, f"{root}/accepted", batch_id)
-        write_batch(late, f"{root}/late", batch_id)
-        write_batch(new_state, f"{root}/state", batch_id)
+        accepted = ingest.accepted_sessions(batch)
+        late = F.coalesce(F.col("date_id") < F.col("watermark"), F.lit(False))
+        # one write for both kinds, as each would shuffle the whole batch
+        write_batch(with_watermark(accepted, state, overlap).withColumn("late", late), f"{root}/sessions", batch_id, "late")
+        write_batch(latest_days(accepted, state), f"{root}/state", batch_id)
 
     run_available(source, f"{root}/checkpoint", process)
     return daily_table(spark, root)
 
 
 def daily_table(spark: SparkSession, root: str) -> DataFrame:
-    """The daily rollup of the latest version of each athlete session in the accepted log."""
-    accepted = read_batches(spark, f"{root.rstrip('/')}/accepted")
+    """The daily rollup of the latest version of each athlete session that was on time."""
+    accepted = read_batches(spark, f"{root.rstrip('/')}/sessions")
     if accepted is None:
         accepted = spark.createDataFrame([], SESSION_STATS).withColumn("date_id", F.col("date_id").cast("date"))
     else:
-        accepted = accepted.drop("batch_id")
+        accepted = accepted.where(~F.col("late").cast("boolean")).drop("batch_id", "late", "watermark")
     latest = ingest.shape_sessions(ingest.latest_sessions(accepted))
     return daily_ops.daily_rollup(latest)
 

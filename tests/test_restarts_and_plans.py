@@ -13,6 +13,7 @@ from strideline.operators import windows as win
 from strideline.plans import jobs, refresh
 from strideline.plans.warehouse import Warehouse
 from strideline.sources.schemas import ROSTER_PAYLOADS, SESSION_STATS
+from strideline.streaming import daily_stream
 from tests.compare import diff, rows_of_spark
 
 UTC = dt.timezone.utc
@@ -162,3 +163,12 @@ def test_tables_clustered_by_athlete_are_compared_where_they_lie(spark, data_roo
     daily = Warehouse(spark, os.path.join(data_root, "sf0.001"), names=False).daily
     plan = drift.team_day_drift(daily, daily)._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"Exchange hashpartitioning\(athlete_id", plan)) == 2  # one for each table
+
+
+def test_the_session_log_keeps_late_rows_apart(spark, tmp_path):
+    rows = [("s1", "2025-01-01", 1.0, january(2)), ("s20", "2025-01-20", 2.0, january(21)), ("s3", "2025-01-03", 3.0, january(22))]
+    landed(spark, rows).write.parquet(str(tmp_path / "session_stats.parquet"))
+    daily = daily_stream.stream_daily(spark, daily_stream.session_stream(spark, str(tmp_path)), str(tmp_path / "stream"))
+    assert loads(daily) == {1: 1, 20: 2}
+    log = spark.read.parquet(str(tmp_path / "stream" / "sessions"))
+    assert {(row["activity_id"], row["late"]) for row in log.collect()} == {("s1", "false"), ("s20", "false"), ("s3", "true")}
