@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strideline.operators import drift, ingest
 from strideline.operators import windows as win
-from strideline.plans import jobs, refresh
+from strideline.plans import jobs, publish, refresh
 from strideline.plans.warehouse import Warehouse
 from strideline.sources.schemas import ROSTER_PAYLOADS, SESSION_STATS
 from strideline.streaming import daily_stream
@@ -165,6 +165,11 @@ def test_tables_clustered_by_athlete_are_compared_where_they_lie(spark, data_roo
     assert len(re.findall(r"Exchange hashpartitioning\(athlete_id", plan)) == 2  # one for each table
 
 
+def test_a_first_refresh_joins_no_cutoffs(spark):
+    rows = landed(spark, [("s1", "2025-01-01", 1.0, january(2))])
+    assert publish.look_back(rows, None, 30) is rows
+
+
 def test_the_session_log_keeps_late_rows_apart(spark, tmp_path):
     rows = [("s1", "2025-01-01", 1.0, january(2)), ("s20", "2025-01-20", 2.0, january(21)), ("s3", "2025-01-03", 3.0, january(22))]
     landed(spark, rows).write.parquet(str(tmp_path / "session_stats.parquet"))
